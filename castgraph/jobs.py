@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import tabular
+from castgraph.operators import paths, separation, tabular
 from castgraph.plans import graph as graph_build
 from castgraph.plans.graph import with_properties
 from castgraph.plans.store import session_graph, session_tables
@@ -107,3 +107,86 @@ def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tabular.repeated_titles(session_tables(spark, data_dir).movies)
+
+
+# Path-returning graph queries ---------------------------------------------
+
+def ego_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.ego_paths(session_graph(spark, data_dir), PERSON, 50)
+
+
+def first_credit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.first_credit_paths(session_graph(spark, data_dir), 50)
+
+
+def costar_paths_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.costar_paths_by_name(session_graph(spark, data_dir), NAME, 100)
+
+
+def bridge_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.bridge_paths(session_graph(spark, data_dir), SOURCE, TARGET, 10)
+
+
+def largest_cast_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.largest_cast_paths(session_graph(spark, data_dir), 200)
+
+
+def costar_paths_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.costar_paths_by_id(session_graph(spark, data_dir), COSTAR_PERSON, 100)
+
+
+def _exported(spark: SparkSession, data_dir: str):
+    every_path = paths.costar_paths_by_id(session_graph(spark, data_dir), COSTAR_PERSON, None)
+    return paths.export_path_elements(every_path, scratch_path(spark, "paths"))
+
+
+def path_export_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct vertices of every co-star path of person 142, written as JSON."""
+    return _exported(spark, data_dir)[0]
+
+
+def path_export_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct edges of every co-star path of person 142, written as JSON."""
+    return _exported(spark, data_dir)[1]
+
+
+# Degrees of separation ----------------------------------------------------
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_io.read_table(spark, data_dir, "pair_requests").select("request_id", "source_id", "target_id")
+
+
+def degree_1(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.degree_1(session_tables(spark, data_dir).stars, SOURCE, TARGET)
+
+
+def degree_2_or_less(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.degree_2_or_less(session_tables(spark, data_dir).stars, SOURCE, TARGET)
+
+
+def bridge_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.bridge_evidence(session_tables(spark, data_dir), SOURCE, TARGET, 1)
+
+
+def separation_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.separation_degrees(session_graph(spark, data_dir), PERSON, 6)
+
+
+def separation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.separation_histogram(session_graph(spark, data_dir), PERSON, 6)
+
+
+def shortest_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.shortest_chain(session_graph(spark, data_dir), SOURCE, TARGET, 6)
+
+
+def pair_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.pair_separation(session_graph(spark, data_dir), _requests(spark, data_dir), 6)
+
+
+def pair_degree_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.pair_degree_checks(session_tables(spark, data_dir).stars, _requests(spark, data_dir))
+
+
+def pair_bridge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return separation.pair_bridge_counts(session_graph(spark, data_dir), _requests(spark, data_dir))
