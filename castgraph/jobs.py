@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import paths, separation, tabular
+from castgraph.operators import costars, paths, separation, tabular
 from castgraph.plans import graph as graph_build
 from castgraph.plans.graph import with_properties
 from castgraph.plans.store import session_graph, session_tables
@@ -190,3 +190,25 @@ def pair_degree_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_bridge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation.pair_bridge_counts(session_graph(spark, data_dir), _requests(spark, data_dir))
+
+
+# Co-star analytics ---------------------------------------------------------
+
+def costar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costars.costar_counts(session_graph(spark, data_dir))
+
+
+def most_connected_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costars.most_connected_people(session_graph(spark, data_dir), 10)
+
+
+def two_degree_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costars.two_degree_reach(session_graph(spark, data_dir))
+
+
+def repeat_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costars.repeat_collaborators(session_graph(spark, data_dir))
+
+
+def top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costars.top_collaborators(session_graph(spark, data_dir), 5)
