@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import costars, paths, separation, tabular
+from castgraph.operators import components, costars, paths, profiles, separation, tabular
 from castgraph.plans import graph as graph_build
 from castgraph.plans.graph import with_properties
 from castgraph.plans.store import session_graph, session_tables
@@ -212,3 +212,45 @@ def repeat_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     return costars.top_collaborators(session_graph(spark, data_dir), 5)
+
+
+# Profiles and connected parts ----------------------------------------------
+
+def credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.credit_counts(session_graph(spark, data_dir))
+
+
+def career_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.career_spans(session_graph(spark, data_dir))
+
+
+def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.degree_distribution(session_graph(spark, data_dir))
+
+
+def credits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.credits_by_year(session_graph(spark, data_dir))
+
+
+def dangling_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.dangling_ids(session_tables(spark, data_dir))
+
+
+def repeated_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.repeated_credits(session_tables(spark, data_dir).stars)
+
+
+def uncredited_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.uncredited_people(session_graph(spark, data_dir))
+
+
+def empty_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.empty_movies(session_graph(spark, data_dir))
+
+
+def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return components.connected_components(session_graph(spark, data_dir))
+
+
+def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return components.component_sizes(session_graph(spark, data_dir))
