@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castgraph.operators import components, costars, paths, profiles, separation, tabular
 from castgraph.plans import graph as graph_build
+from castgraph.plans import load
 from castgraph.plans.graph import with_properties
 from castgraph.plans.store import session_graph, session_tables
 from castgraph.session import scratch_path
+from castgraph.sources import records
 from castgraph.sources import tables as table_io
 
 # Example anchors of the original query scripts.
@@ -254,3 +256,43 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.component_sizes(session_graph(spark, data_dir))
+
+
+# CSV deliveries -------------------------------------------------------------
+
+def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_io.read_table(spark, data_dir, "raw_records").select("record_no", "file", "record")
+
+
+def csv_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.violations(_delivery(spark, data_dir))
+
+
+def csv_load_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.load_file(_delivery(spark, data_dir), "people.csv")
+
+
+def csv_load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.load_file(_delivery(spark, data_dir), "movies.csv")
+
+
+def csv_load_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.load_file(_delivery(spark, data_dir), "stars.csv")
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.null_counts(_delivery(spark, data_dir))
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.repeated_keys(_delivery(spark, data_dir))
+
+
+def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery into a fresh table store, or refuse it whole."""
+    return load.refresh_tables(_delivery(spark, data_dir), scratch_path(spark, "tables"))
+
+
+def load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load job against a fresh, empty store."""
+    return load.load_and_build(_delivery(spark, data_dir), scratch_path(spark, "store"))

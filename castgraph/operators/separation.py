@@ -143,6 +143,12 @@ def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
     """
     mem = _cut(memberships(graph))
     start = roots.distinct().join(mem.select(F.col("person_id").alias("root")).distinct(), "root", "left_semi")
+    if targets is not None:
+        # A target without an edge can never be reached; it must not keep its
+        # root expanding to the bound.
+        targets = _cut(
+            targets.join(mem.select(F.col("person_id").alias("target")).distinct(), "target", "left_semi")
+        )
     visited = _cut(
         start.select(
             "root",
