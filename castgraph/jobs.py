@@ -16,6 +16,7 @@ from castgraph.plans.graph import with_properties
 from castgraph.plans.store import session_graph, session_tables
 from castgraph.session import scratch_path
 from castgraph.sources import records
+from castgraph.streaming import credits
 from castgraph.sources import tables as table_io
 
 # Example anchors of the original query scripts.
@@ -296,3 +297,28 @@ def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load job against a fresh, empty store."""
     return load.load_and_build(_delivery(spark, data_dir), scratch_path(spark, "store"))
+
+
+# Streaming credits ----------------------------------------------------------
+
+def _streamed(spark: SparkSession, data_dir: str, run, name: str) -> DataFrame:
+    tables = session_tables(spark, data_dir)
+    stream = credits.credit_stream(spark, data_dir, "stars.parquet")
+    base = scratch_path(spark, name)
+    return run(stream, tables.people, tables.movies, f"{base}/sink", f"{base}/checkpoint")
+
+
+def streaming_cast_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed(spark, data_dir, credits.run_cast_sizes, "stream-cast-sizes")
+
+
+def streaming_acted_in_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed(spark, data_dir, credits.run_acted_in_edges, "stream-edges")
+
+
+def streaming_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed(spark, data_dir, credits.run_load_counts, "stream-load-counts")
+
+
+def streaming_orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed(spark, data_dir, credits.run_orphan_credits, "stream-orphans")
