@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import components, costars, paths, profiles, separation, tabular
+from castgraph.operators import components, costars, estimates, paths, profiles, separation, tabular
 from castgraph.plans import graph as graph_build
-from castgraph.plans import load
+from castgraph.plans import load, suites
 from castgraph.plans.graph import with_properties
 from castgraph.plans.store import session_graph, session_tables
 from castgraph.session import scratch_path
@@ -322,3 +322,47 @@ def streaming_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(spark, data_dir, credits.run_orphan_credits, "stream-orphans")
+
+
+# Estimates and model-style jobs ----------------------------------------------
+
+def approx_costar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_costar_counts(session_graph(spark, data_dir))
+
+
+def approx_two_degree_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_two_degree_reach(session_graph(spark, data_dir))
+
+
+def approx_cast_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_cast_size_quantiles(session_graph(spark, data_dir))
+
+
+def approx_average_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_average_separation(session_graph(spark, data_dir))
+
+
+def best_connected_center(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.best_connected_center(session_graph(spark, data_dir))
+
+
+def estimate_missing_births(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.estimate_missing_births(session_graph(spark, data_dir))
+
+
+# Scripted query sets ---------------------------------------------------------
+
+def tabular_query_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suites.tabular_query_set(session_graph(spark, data_dir))
+
+
+def path_query_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suites.path_query_set(session_graph(spark, data_dir))
+
+
+def degree_check_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suites.degree_check_set(session_tables(spark, data_dir), session_graph(spark, data_dir))
+
+
+def query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suites.query_suite(session_tables(spark, data_dir), session_graph(spark, data_dir))

@@ -149,7 +149,7 @@ def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
         targets = _cut(
             targets.join(mem.select(F.col("person_id").alias("target")).distinct(), "target", "left_semi")
         )
-    visited = _cut(
+    first = _cut(
         start.select(
             "root",
             F.col("root").alias("person_id"),
@@ -158,9 +158,13 @@ def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
             F.lit(None).cast("long").alias("parent_id"),
         )
     )
-    seen_movies = _cut(visited.select("root", F.lit(None).cast("long").alias("movie_id")).limit(0))
-    frontier = visited.select("root", "person_id")
+    # Visited people and movies are unions of per-level checkpointed pieces:
+    # each level is written once and never rewritten.
+    visited_parts = [first]
+    movie_parts: list[DataFrame] = []
+    frontier = first.select("root", "person_id")
     for degree in range(1, max_degree + 1):
+        visited = _union(visited_parts)
         if targets is not None:
             open_targets = targets.join(
                 visited.select("root", F.col("person_id").alias("target")), ["root", "target"], "left_anti"
@@ -171,12 +175,13 @@ def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
             frontier.join(mem, "person_id")
             .groupBy("root", "movie_id")
             .agg(F.min("person_id").alias("parent_id"))
-            .join(seen_movies, ["root", "movie_id"], "left_anti")
         )
+        if movie_parts:
+            new_movies = new_movies.join(_union(movie_parts), ["root", "movie_id"], "left_anti")
         new_movies = _cut(new_movies)
         if new_movies.isEmpty():
             break
-        seen_movies = _cut(seen_movies.unionByName(new_movies.select("root", "movie_id")))
+        movie_parts.append(new_movies.select("root", "movie_id"))
         # People first reached at this level; each keeps one movie and parent.
         reached = (
             new_movies.join(mem, "movie_id")
@@ -194,9 +199,16 @@ def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
         reached = _cut(reached)
         if reached.isEmpty():
             break
-        visited = _cut(visited.unionByName(reached))
+        visited_parts.append(reached)
         frontier = reached.select("root", "person_id")
-    return visited
+    return _union(visited_parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _single_root(graph: Graph, source_id: int) -> DataFrame:
@@ -215,8 +227,9 @@ def separation_histogram(graph: Graph, source_id: int, max_degree: int = 6) -> D
     reached = separation_degrees(graph, source_id, max_degree)
     per_degree = reached.groupBy("degree").agg(F.count(F.lit(1)).alias("people"))
     total = graph.person.agg(F.count(F.lit(1)).alias("n"))
-    rest = total.crossJoin(reached.agg(F.count(F.lit(1)).alias("r"))).select(
-        F.lit(None).cast("int").alias("degree"), (F.col("n") - F.col("r")).alias("people")
+    rest = total.select(
+        F.lit(None).cast("int").alias("degree"),
+        (F.col("n") - reached.select(F.count(F.lit(1))).scalar()).alias("people"),
     )
     return per_degree.unionByName(rest.where(F.col("people") > 0))
 
