@@ -366,3 +366,11 @@ def degree_check_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return suites.query_suite(session_tables(spark, data_dir), session_graph(spark, data_dir))
+
+
+def edge_bucketing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the credits bucketed by person and by movie; return one layout read back."""
+    stars = session_tables(spark, data_dir).stars
+    base = scratch_path(spark, "buckets")
+    by_person, by_movie = table_io.bucketed_credit_layouts(stars, base)
+    return by_person

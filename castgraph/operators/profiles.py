@@ -196,3 +196,5 @@ FROM people"""
 MOVIE_VERTICES_SQL = """SELECT (2::BIGINT << 48) | id AS gid, id, title, year,
        json_object('id', id, 'title', title, 'year', year)::VARCHAR AS properties
 FROM movies"""
+
+EDGE_BUCKETING_SQL = """SELECT person_id, movie_id FROM stars"""

@@ -7,6 +7,7 @@ never inferred.  Loaded snapshots are Parquet; deliveries are headed CSV files.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,3 +197,21 @@ def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str)
         .saveAsTable(table)
     )
 
+
+
+def bucketed_credit_layouts(stars: DataFrame, path: str, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store credits twice, bucketed by person_id and by movie_id; read both back.
+
+    Each layout replaces any earlier copy.  A lookup of one person (or movie)
+    reads a single bucket of the matching layout, and joins on that key need
+    no shuffle.  Returns (by_person, by_movie) as read from storage.
+    """
+    spark = stars.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    base = path.rstrip("/")
+    suffix = zlib.crc32(base.encode("utf-8"))
+    person_table = f"credits_by_person_{suffix}"
+    movie_table = f"credits_by_movie_{suffix}"
+    save_bucketed(stars.select("person_id", "movie_id"), person_table, "person_id", n, f"{base}/by_person")
+    save_bucketed(stars.select("person_id", "movie_id"), movie_table, "movie_id", n, f"{base}/by_movie")
+    return spark.table(person_table), spark.table(movie_table)
