@@ -27,9 +27,15 @@ from castgraph.sources.tables import STARS_SCHEMA
 
 
 def credit_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                  max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of (person_id, movie_id) credits from Parquet files in ``folder``."""
+                  max_files_per_batch: int | None = None, recursive: bool = False) -> DataFrame:
+    """A stream of (person_id, movie_id) credits from Parquet files in ``folder``.
+
+    With ``recursive``, files in sub-folders count too, so a delivery may land
+    as a folder of part files.
+    """
     reader = spark.readStream.schema(STARS_SCHEMA).option("pathGlobFilter", pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder).select("person_id", "movie_id")
