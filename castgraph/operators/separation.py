@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from castgraph.operators.costars import DEFAULT_HEAVY_CAST
 from castgraph.operators.tabular import EDGES_CTE
 from castgraph.plans.graph import Graph
 from castgraph.session import checkpoint_dir
@@ -131,7 +132,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
-                     targets: DataFrame | None = None) -> DataFrame:
+                     targets: DataFrame | None = None, seeds: DataFrame | None = None) -> DataFrame:
     """Breadth-first search from many roots at once over shared movies.
 
     ``roots`` has one column ``root`` (person ids).  Returns (root, person_id,
@@ -139,10 +140,14 @@ def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
     reached within ``max_degree``, with one movie and one previous person on
     a shortest chain (null for the root).  Roots without an edge reach nobody.
     When ``targets`` (root, target) is given, a root stops expanding once all
-    of its targets are reached.
+    of its targets are reached.  ``seeds`` (root, person_id), when given,
+    replaces ``roots``: each search then starts from a set of people at
+    degree 0, such as the cast of one movie.
     """
     mem = _cut(memberships(graph))
-    start = roots.distinct().join(mem.select(F.col("person_id").alias("root")).distinct(), "root", "left_semi")
+    if seeds is None:
+        seeds = roots.distinct().select("root", F.col("root").alias("person_id"))
+    start = seeds.distinct().join(mem.select("person_id").distinct(), "person_id", "left_semi")
     if targets is not None:
         # A target without an edge can never be reached; it must not keep its
         # root expanding to the bound.
@@ -152,7 +157,7 @@ def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
     first = _cut(
         start.select(
             "root",
-            F.col("root").alias("person_id"),
+            "person_id",
             F.lit(0).alias("degree"),
             F.lit(None).cast("long").alias("via_movie_id"),
             F.lit(None).cast("long").alias("parent_id"),
@@ -260,32 +265,112 @@ def shortest_chain(graph: Graph, source_id: int, target_id: int, max_degree: int
     )
 
 
-def pair_separation(graph: Graph, requests: DataFrame, max_degree: int = 6) -> DataFrame:
+def pair_separation(graph: Graph, requests: DataFrame, max_degree: int = 6,
+                    heavy_cast: int = DEFAULT_HEAVY_CAST) -> DataFrame:
     """Degree between each requested pair, null beyond the bound or without edges.
 
-    Degree is symmetric, so each distinct pair is searched from the end that
-    occurs in more requests: a popular person is one search root for all of
-    their pairs.  Roots stop expanding when all their targets are found.
+    Movies with more than ``heavy_cast`` people are *heavy*.  A shortest chain
+    either avoids heavy movies or passes through one, h, so
+
+        d(s, t) = min(d without heavy movies, min over h of d_h(s) + 1 + d_h(t))
+
+    where d_h is the hop distance to the nearest member of h.  One search per
+    heavy movie, seeded with its whole cast, gives d_h for everyone; a heavy
+    cast is read once, never copied into the search of every pair near it.
+
+    Chains without heavy movies are found by searches that meet in the
+    middle.  Every distinct end of an open pair owns one ball of people,
+    shared by all of its pairs, and all balls grow one level per round over
+    light movies.  After round r every distance up to 2r is exact, because a
+    shortest chain of that length has a middle person within r of both ends;
+    so a pair is answered at the first round its balls meet, with the
+    smallest depth sum over the people they share.  A pair also closes when
+    one of its balls stops growing.  No ball grows beyond ceil(max_degree / 2)
+    levels.
     """
-    ends = requests.select(F.col("source_id").alias("p")).unionAll(requests.select(F.col("target_id").alias("p")))
-    popularity = ends.groupBy("p").agg(F.count(F.lit(1)).alias("n"))
-    pairs = requests.select("source_id", "target_id").distinct()
-    pairs = (
-        pairs.join(popularity.select(F.col("p").alias("source_id"), F.col("n").alias("ns")), "source_id")
-        .join(popularity.select(F.col("p").alias("target_id"), F.col("n").alias("nt")), "target_id")
+    s, t = "source_id", "target_id"
+    mem = _cut(memberships(graph))
+    credited = mem.select("person_id").distinct()
+    live = (
+        requests.select(s, t).distinct()
+        .join(credited.select(F.col("person_id").alias(s)), s, "left_semi")
+        .join(credited.select(F.col("person_id").alias(t)), t, "left_semi")
     )
-    source_is_root = (F.col("ns") > F.col("nt")) | ((F.col("ns") == F.col("nt")) & (F.col("source_id") <= F.col("target_id")))
-    pairs = pairs.select(
-        "source_id",
-        "target_id",
-        F.when(source_is_root, F.col("source_id")).otherwise(F.col("target_id")).alias("root"),
-        F.when(source_is_root, F.col("target_id")).otherwise(F.col("source_id")).alias("target"),
+    found_parts = [live.where(F.col(s) == F.col(t)).select(s, t, F.lit(0).alias("degree"))]
+    pairs = _cut(live.where(F.col(s) != F.col(t)))
+    heavy = (
+        mem.groupBy("movie_id").agg(F.count(F.lit(1)).alias("cast_n"))
+        .where(F.col("cast_n") > F.lit(heavy_cast)).select("movie_id")
     )
-    visited = multi_source_bfs(graph, pairs.select("root"), max_degree, pairs.select("root", "target"))
-    found = visited.select("root", F.col("person_id").alias("target"), "degree")
-    answered = pairs.join(found, ["root", "target"], "left").select("source_id", "target_id", "degree")
-    return requests.join(answered, ["source_id", "target_id"], "left").select(
-        "request_id", "source_id", "target_id", F.col("degree").cast("int")
+    light_mem = _cut(mem.join(heavy, "movie_id", "left_anti"))
+
+    # Through a heavy movie: d_h(s) + 1 + d_h(t), from one seeded search per h.
+    if max_degree >= 1:
+        seeds = mem.join(heavy, "movie_id", "left_semi").select(F.col("movie_id").alias("root"), "person_id")
+        to_heavy = multi_source_bfs(graph, None, max_degree - 1, seeds=seeds).select("root", "person_id", "degree")
+        through = (
+            pairs.join(to_heavy.select("root", F.col("person_id").alias(s), F.col("degree").alias("ds")), s)
+            .join(to_heavy.select("root", F.col("person_id").alias(t), F.col("degree").alias("dt")), ["root", t])
+            .select(s, t, (F.col("ds") + F.col("dt") + F.lit(1)).alias("degree"))
+            .where(F.col("degree") <= F.lit(max_degree))
+        )
+        found_parts.append(through)
+
+    # Avoiding heavy movies: balls that meet in the middle.
+    open_pairs = pairs
+
+    def ends(df: DataFrame) -> DataFrame:
+        return df.select(F.col(s).alias("owner")).union(df.select(F.col(t).alias("owner"))).distinct()
+
+    frontier = _cut(ends(open_pairs).select("owner", F.col("owner").alias("person_id"), F.lit(0).alias("depth")))
+    ball_parts, movie_parts = [frontier], []
+    for depth in range(1, (max_degree + 1) // 2 + 1):
+        if open_pairs.isEmpty():
+            break
+        active = ends(open_pairs)
+        new_movies = (
+            frontier.join(active, "owner", "left_semi")
+            .join(light_mem, "person_id")
+            .select("owner", "movie_id")
+            .distinct()
+        )
+        if movie_parts:
+            new_movies = new_movies.join(_union(movie_parts), ["owner", "movie_id"], "left_anti")
+        new_movies = _cut(new_movies)
+        movie_parts.append(new_movies)
+        new_people = _cut(
+            new_movies.join(light_mem, "movie_id")
+            .select("owner", "person_id")
+            .distinct()
+            .join(_union(ball_parts).select("owner", "person_id"), ["owner", "person_id"], "left_anti")
+            .withColumn("depth", F.lit(depth))
+        )
+        ball_parts.append(new_people)
+        ball = _union(ball_parts)
+        # Meetings that involve this round's level on either side.
+        meets = None
+        for near, far in ((s, t), (t, s)):
+            side = (
+                open_pairs.join(new_people.select(F.col("owner").alias(near), "person_id"), near)
+                .join(ball.select(F.col("owner").alias(far), "person_id", F.col("depth").alias("far_depth")),
+                      [far, "person_id"])
+                .select(s, t, (F.lit(depth) + F.col("far_depth")).alias("degree"))
+            )
+            meets = side if meets is None else meets.unionByName(side)
+        met = _cut(
+            meets.groupBy(s, t).agg(F.min("degree").alias("degree")).where(F.col("degree") <= F.lit(max_degree))
+        )
+        found_parts.append(met)
+        stuck = active.join(new_people.select("owner").distinct(), "owner", "left_anti")
+        open_pairs = _cut(
+            open_pairs.join(met.select(s, t), [s, t], "left_anti")
+            .join(stuck.select(F.col("owner").alias(s)), s, "left_anti")
+            .join(stuck.select(F.col("owner").alias(t)), t, "left_anti")
+        )
+        frontier = new_people
+    found = _union(found_parts).groupBy(s, t).agg(F.min("degree").alias("degree"))
+    return requests.join(found, [s, t], "left").select(
+        "request_id", s, t, F.col("degree").cast("int")
     )
 
 
