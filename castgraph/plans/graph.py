@@ -107,7 +107,16 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str = "row_no",
 
 
 def acted_in_edges(tables: Tables, partitions: int | None = None) -> DataFrame:
-    """Numbered ACTED_IN edges: edge_no, gid, start_id, end_id, person_id, movie_id."""
+    """Numbered ACTED_IN edges: edge_no, gid, start_id, end_id, person_id, movie_id.
+
+    Unless given, the numbering uses at least as many range partitions as the
+    credits scan has splits (sized by ``spark.sql.files.maxPartitionBytes``
+    from the files, with no job run), so each sorted partition stays about one
+    input split large however big the table grows.
+    """
+    if partitions is None:
+        spark = tables.stars.sparkSession
+        partitions = max(shuffle_partitions(spark), tables.stars.rdd.getNumPartitions())
     numbered = number_rows(credit_edges(tables), ["person_id", "movie_id"], "edge_no", partitions)
     return numbered.select(
         "edge_no",
