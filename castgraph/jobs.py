@@ -1,8 +1,8 @@
 """Ready-to-run jobs: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` holds the tables as ``<name>.parquet``.  Parameters default to
-the example anchors of the original query scripts: person 102 (the most
-prolific person), 602 and 142, the name 'Kestrel Ondavy' and movie 7.
+fixed example anchors: person 102 (the most prolific person), 602 and 142,
+the name 'Kestrel Ondavy' and movie 7.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from castgraph.sources import records
 from castgraph.streaming import credits
 from castgraph.sources import tables as table_io
 
-# Example anchors of the original query scripts.
+# Example anchors used by the ready-made jobs.
 PERSON = 102
 SOURCE = 602
 TARGET = 102
