@@ -1,8 +1,9 @@
 """Scripted query sets: several graph queries run as one job.
 
 Each set runs its queries with fixed example parameters and returns one
-combined table, (query, result): one row per result row, with the row encoded as JSON text so that differently shaped results
-share a column.  The queries stay lazy until the combined table is read, so
+combined table, (query, result): one row per result row, with the row
+encoded as JSON text so that differently shaped results share a column.
+The queries stay lazy until the combined table is read, so
 Spark plans and runs them together.
 """
 
