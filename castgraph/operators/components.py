@@ -35,19 +35,22 @@ def credited_components(graph: Graph, max_rounds: int = 100) -> DataFrame:
             .agg(F.min("mlabel").alias("proposed"))
         )
         spread = labels.join(proposed, "person_id").select(
-            "person_id", F.least("label", "proposed").alias("label")
+            "person_id", F.col("label").alias("old"), F.least("label", "proposed").alias("label")
         )
         jumped = spread.alias("s").join(
             spread.select(F.col("person_id").alias("target"), F.col("label").alias("target_label")),
             F.col("s.label") == F.col("target"),
             "left",
-        ).select("person_id", F.least(F.col("s.label"), F.coalesce("target_label", F.col("s.label"))).alias("label"))
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "person_id").where(
-            F.col("label") != F.col("old")
+        ).select(
+            "person_id",
+            "old",
+            F.least(F.col("s.label"), F.coalesce("target_label", F.col("s.label"))).alias("label"),
         )
-        labels = jumped
-        if changed.isEmpty():
+        # The previous label travels with the new one, so the change test
+        # reads the checkpointed round instead of joining the two rounds.
+        jumped = _cut(jumped)
+        labels = jumped.select("person_id", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break
     return labels.select("person_id", F.col("label").alias("component"))
 
