@@ -3,10 +3,18 @@
 People and movies are vertices and edges link them, direction ignored.  A
 part is labelled with the smallest person id in it.  Labels spread by min
 propagation through movies (person -> movie -> person, two grouped minimums
-that combine map-side, so the hot movie is one partial aggregate per task),
-followed by one pointer-jumping step per round: a person adopts the label of
-its label, which halves long chains.  Each round is checkpointed and the loop
-stops when no label changes.
+that combine map-side, so the hot movie is one partial aggregate per task).
+
+Only labels that went down in the previous round are pushed again: labels
+never rise, so a label that already reached every co-star of its holder has
+nothing new to say.  The first round pushes every label; later rounds carry
+the shrinking set of changed people.  The edge list is stored twice, bucketed
+by person and by movie, and every round's labels are stored bucketed by
+person, so the joins of a round shuffle only the changed set and the per-movie
+and per-person minimums, never the edges or the full label table.  A lowered
+label also jumps once through the label of its label, which halves long
+chains.  The stored tables live under the shared checkpoint folder, so a lost
+executor costs one round at most, and the loop stops when no label changes.
 """
 
 from __future__ import annotations
@@ -15,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.plans.graph import Graph
-from castgraph.session import checkpoint_dir
+from castgraph.session import checkpoint_dir, scratch_path, shuffle_partitions
+from castgraph.sources.tables import save_bucketed
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -23,35 +32,57 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored(df: DataFrame, key: str, buckets: int, name: str) -> DataFrame:
+    """Write ``df`` bucketed by ``key`` under the checkpoint folder; read it back."""
+    path = scratch_path(df.sparkSession, name)
+    table = "castgraph_" + path.rsplit("/", 1)[-1].replace("-", "_")
+    save_bucketed(df, table, key, buckets, path)
+    return df.sparkSession.table(table)
+
+
 def credited_components(graph: Graph, max_rounds: int = 100) -> DataFrame:
     """(person_id, component) for every person with an edge."""
-    mem = _cut(graph.edges.distinct())
-    labels = _cut(mem.select("person_id").distinct().withColumn("label", F.col("person_id")))
+    parts = shuffle_partitions(graph.edges.sparkSession)
+    # Parallel edges are harmless here: a minimum does not change with repeats.
+    pairs = graph.edges.select("person_id", "movie_id")
+    by_person = _stored(pairs, "person_id", parts, "component-edges-by-person")
+    by_movie = _stored(pairs, "movie_id", parts, "component-edges-by-movie")
+    labels = _stored(
+        by_person.select("person_id").distinct().withColumn("label", F.col("person_id")),
+        "person_id",
+        parts,
+        "component-labels",
+    )
+    changed = labels
     for _ in range(max_rounds):
-        movie_label = mem.join(labels, "person_id").groupBy("movie_id").agg(F.min("label").alias("mlabel"))
+        movie_min = by_person.join(changed, "person_id").groupBy("movie_id").agg(F.min("label").alias("pushed"))
         proposed = (
-            mem.join(movie_label, "movie_id")
+            by_movie.join(movie_min, "movie_id")
             .groupBy("person_id")
-            .agg(F.min("mlabel").alias("proposed"))
+            .agg(F.min("pushed").alias("proposed"))
         )
-        spread = labels.join(proposed, "person_id").select(
-            "person_id", F.col("label").alias("old"), F.least("label", "proposed").alias("label")
+        lowered = labels.join(proposed, "person_id").where(F.col("proposed") < F.col("label")).select(
+            "person_id", F.col("proposed").alias("label")
         )
-        jumped = spread.alias("s").join(
-            spread.select(F.col("person_id").alias("target"), F.col("label").alias("target_label")),
-            F.col("s.label") == F.col("target"),
+        jumped = lowered.alias("n").join(
+            labels.select(F.col("person_id").alias("target"), F.col("label").alias("target_label")),
+            F.col("n.label") == F.col("target"),
             "left",
         ).select(
             "person_id",
-            "old",
-            F.least(F.col("s.label"), F.coalesce("target_label", F.col("s.label"))).alias("label"),
+            F.least(F.col("n.label"), F.coalesce("target_label", F.col("n.label"))).alias("label"),
         )
-        # The previous label travels with the new one, so the change test
-        # reads the checkpointed round instead of joining the two rounds.
-        jumped = _cut(jumped)
-        labels = jumped.select("person_id", "label")
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+        changed = _cut(jumped)
+        if changed.isEmpty():
             break
+        labels = _stored(
+            labels.join(changed.withColumnRenamed("label", "lowered"), "person_id", "left").select(
+                "person_id", F.coalesce("lowered", "label").alias("label")
+            ),
+            "person_id",
+            parts,
+            "component-labels",
+        )
     return labels.select("person_id", F.col("label").alias("component"))
 
 
