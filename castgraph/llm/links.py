@@ -1,0 +1,33 @@
+"""Connected groups of linked documents."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from castgraph.session import checkpoint_dir
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """``id`` and ``component``, the smallest id that links lead to, for every id in ``links`` (a, b).
+
+    Alternates two steps that hang the neighbours of each id under the smallest
+    of them, until nothing moves.  The rounds needed grow with the logarithm of
+    the longest chain, and each is kept in the session's checkpoint folder.
+    """
+    checkpoint_dir(links.sparkSession)
+    a, b = F.col("a"), F.col("b")
+    edges = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.join(lowest, "a").where(b > a).select(b.alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a").select(F.when(b == F.col("low"), a).otherwise(b).alias("a"), F.col("low").alias("b"))
+        edges = small.where(a != b).distinct().checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return edges.groupBy(a.alias("id")).agg(F.min("b").alias("component")).union(edges.select("b", "b").distinct())
