@@ -303,7 +303,8 @@ def load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed(spark: SparkSession, data_dir: str, run, name: str) -> DataFrame:
     tables = session_tables(spark, data_dir)
-    stream = credits.credit_stream(spark, data_dir, "stars.parquet")
+    # As a pattern, the name stands for one file as well as for a folder of part files.
+    stream = credits.credit_stream(spark, f"{data_dir}/stars.parque[t]")
     base = scratch_path(spark, name)
     return run(stream, tables.people, tables.movies, f"{base}/sink", f"{base}/checkpoint")
 

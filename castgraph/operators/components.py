@@ -1,20 +1,12 @@
 """Connected parts of the collaboration graph.
 
-People and movies are vertices and edges link them, direction ignored.  A
-part is labelled with the smallest person id in it.  Labels spread by min
-propagation through movies (person -> movie -> person, two grouped minimums
-that combine map-side, so the hot movie is one partial aggregate per task).
-
-Only labels that went down in the previous round are pushed again: labels
-never rise, so a label that already reached every co-star of its holder has
-nothing new to say.  The first round pushes every label; later rounds carry
-the shrinking set of changed people.  The edge list is stored twice, bucketed
-by person and by movie, and every round's labels are stored bucketed by
-person, so the joins of a round shuffle only the changed set and the per-movie
-and per-person minimums, never the edges or the full label table.  A lowered
-label also jumps once through the label of its label, which halves long
-chains.  The stored tables live under the shared checkpoint folder, so a lost
-executor costs one round at most, and the loop stops when no label changes.
+People and movies are vertices and edges link them, direction ignored.  A part
+is labelled with the smallest person id in it.  Each movie links its cast to
+the cast's smallest id, so a huge cast makes one link per member and never a
+pair.  The links are then contracted: every round hangs the neighbours of each
+person under the smallest of them, which also halves long chains.  Rounds go
+on until no link moves, and each is kept in the shared checkpoint folder, so a
+lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -23,67 +15,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph.plans.graph import Graph
-from castgraph.session import checkpoint_dir, scratch_path, shuffle_partitions
-from castgraph.sources.tables import save_bucketed
-
+from castgraph.session import checkpoint_dir
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
 
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(id, component) for every id in ``links`` (a, b): the smallest id that links lead to.
 
-def _stored(df: DataFrame, key: str, buckets: int, name: str) -> DataFrame:
-    """Write ``df`` bucketed by ``key`` under the checkpoint folder; read it back."""
-    path = scratch_path(df.sparkSession, name)
-    table = "castgraph_" + path.rsplit("/", 1)[-1].replace("-", "_")
-    save_bucketed(df, table, key, buckets, path)
-    return df.sparkSession.table(table)
+    The rounds needed grow with the logarithm of the longest chain.  Links of
+    an id to itself are left out.
+    """
+    checkpoint_dir(links.sparkSession)
+    a, b = F.col("a"), F.col("b")
+    edges = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        above = both.join(lowest, "a").where(b > a).select(b.alias("a"), F.col("low").alias("b")).distinct()
+        lowest = above.groupBy("a").agg(F.min("b").alias("low"))
+        below = above.join(lowest, "a").select(F.when(b == F.col("low"), a).otherwise(b).alias("a"), F.col("low").alias("b"))
+        edges = below.where(a != b).distinct().checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return edges.groupBy(a.alias("id")).agg(F.min("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
-def credited_components(graph: Graph, max_rounds: int = 100) -> DataFrame:
+def credited_components(graph: Graph) -> DataFrame:
     """(person_id, component) for every person with an edge."""
-    parts = shuffle_partitions(graph.edges.sparkSession)
-    # Parallel edges are harmless here: a minimum does not change with repeats.
-    pairs = graph.edges.select("person_id", "movie_id")
-    by_person = _stored(pairs, "person_id", parts, "component-edges-by-person")
-    by_movie = _stored(pairs, "movie_id", parts, "component-edges-by-movie")
-    labels = _stored(
-        by_person.select("person_id").distinct().withColumn("label", F.col("person_id")),
-        "person_id",
-        parts,
-        "component-labels",
+    smallest = graph.edges.groupBy("movie_id").agg(F.min("person_id").alias("b"))
+    links = graph.edges.join(smallest, "movie_id").select(F.col("person_id").alias("a"), "b")
+    found = smallest_reachable(links).withColumnRenamed("id", "person_id")
+    return graph.edges.select("person_id").distinct().join(found, "person_id", "left").select(
+        "person_id", F.coalesce("component", "person_id").alias("component")
     )
-    changed = labels
-    for _ in range(max_rounds):
-        movie_min = by_person.join(changed, "person_id").groupBy("movie_id").agg(F.min("label").alias("pushed"))
-        proposed = (
-            by_movie.join(movie_min, "movie_id")
-            .groupBy("person_id")
-            .agg(F.min("pushed").alias("proposed"))
-        )
-        lowered = labels.join(proposed, "person_id").where(F.col("proposed") < F.col("label")).select(
-            "person_id", F.col("proposed").alias("label")
-        )
-        jumped = lowered.alias("n").join(
-            labels.select(F.col("person_id").alias("target"), F.col("label").alias("target_label")),
-            F.col("n.label") == F.col("target"),
-            "left",
-        ).select(
-            "person_id",
-            F.least(F.col("n.label"), F.coalesce("target_label", F.col("n.label"))).alias("label"),
-        )
-        changed = _cut(jumped)
-        if changed.isEmpty():
-            break
-        labels = _stored(
-            labels.join(changed.withColumnRenamed("label", "lowered"), "person_id", "left").select(
-                "person_id", F.coalesce("lowered", "label").alias("label")
-            ),
-            "person_id",
-            parts,
-            "component-labels",
-        )
-    return labels.select("person_id", F.col("label").alias("component"))
 
 
 def connected_components(graph: Graph) -> DataFrame:

@@ -52,11 +52,6 @@ def degree_2_or_less(stars: DataFrame, a: int, b: int) -> DataFrame:
     return _one_row(stars, "degree_2_or_less", left.join(right, "person_id", "left_semi").exists())
 
 
-DEGREE_1_SQL = """SELECT EXISTS (
-    SELECT 1 FROM stars a JOIN stars b ON a.movie_id = b.movie_id
-    WHERE a.person_id = 602 AND b.person_id = 102
-) AS degree_1"""
-
 DEGREE_2_OR_LESS_SQL = """SELECT EXISTS (
     SELECT 1
     FROM (SELECT DISTINCT s1.person_id FROM stars s0 JOIN stars s1 ON s1.movie_id = s0.movie_id

@@ -3,26 +3,31 @@
 The graph is built, written as Parquet under the session's shared checkpoint
 folder and read back.  Every query afterwards scans the stored labels, which
 prunes columns, pushes anchor filters into the scan and survives lost
-executors (the data is on shared storage, not only in executor memory).
+executors (the data is on shared storage, not only in executor memory).  When
+the tables' files change, the next query builds the graph anew.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from castgraph.plans.graph import Graph, build_graph, load_graph, save_graph
 from castgraph.session import scratch_path
 from castgraph.sources.tables import Tables, read_tables
 
 _LOCK = threading.Lock()
-_GRAPHS: dict[tuple[str, str], Graph] = {}
+_GRAPHS: dict[tuple[str, str], tuple[Row, Graph]] = {}
 
 
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir)
+def _version(spark: SparkSession, data_dir: str) -> Row:
+    """What tells one state of the tables' files from another, in one row."""
+    paths = [f"{data_dir}/{name}.parquet" for name in ("people", "movies", "stars")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    names = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)"))
+    return files.agg(F.count("*"), F.max("modificationTime"), names).first()
 
 
 def session_tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -31,13 +36,12 @@ def session_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def session_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The stored graph of ``data_dir``, built on first use in this session."""
-    key = _key(spark, data_dir)
+    """The stored graph of ``data_dir``, built on first use in this session and after a reload."""
+    key, version = (spark.sparkContext.applicationId, data_dir), _version(spark, data_dir)
     with _LOCK:
-        graph = _GRAPHS.get(key)
-        if graph is None:
+        known = _GRAPHS.get(key)
+        if known is None or known[0] != version:
             path = scratch_path(spark, "graph")
             save_graph(build_graph(read_tables(spark, data_dir)), path)
-            graph = load_graph(spark, path)
-            _GRAPHS[key] = graph
-        return graph
+            _GRAPHS[key] = known = version, load_graph(spark, path)
+        return known[1]

@@ -25,6 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from castgraph.sources.tables import STARS_SCHEMA
 
+STARS_DDL = "person_id bigint, movie_id bigint"
+
 
 def credit_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                   max_files_per_batch: int | None = None, recursive: bool = False) -> DataFrame:
@@ -87,10 +89,12 @@ def _append(df: DataFrame, sink: str, checkpoint: str) -> None:
 
 def _by_batch(df: DataFrame, sink: str, checkpoint: str, mode: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        batch.write.mode("overwrite").parquet(
             f"{sink}/batch_id={batch_id}"
         )
 
+    # A stream without credits has no batches; this empty one gives readers the columns.
+    df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{sink}/batch_id=-1")
     query = (
         df.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
@@ -110,7 +114,8 @@ def run_acted_in_edges(credits: DataFrame, people: DataFrame, movies: DataFrame,
 def run_orphan_credits(credits: DataFrame, people: DataFrame, movies: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Divert credits with an unknown end into the quarantine table ``sink``."""
     _append(stream_orphans(credits, people, movies), sink, checkpoint)
-    return credits.sparkSession.read.parquet(sink).select("person_id", "movie_id", "missing_person", "missing_movie")
+    schema = f"{STARS_DDL}, missing_person boolean, missing_movie boolean"
+    return credits.sparkSession.read.schema(schema).parquet(sink)
 
 
 def run_cast_sizes(credits: DataFrame, people: DataFrame, movies: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -143,7 +148,8 @@ def run_load_counts(credits: DataFrame, people: DataFrame, movies: DataFrame, si
     totals = flagged.agg(F.count(F.lit(1)).alias("star_rows"), F.sum("is_edge").alias("acted_in_edges"))
     _by_batch(totals, sink, checkpoint, "complete")
     spark = credits.sparkSession
-    last = spark.read.parquet(sink).orderBy(F.desc("batch_id")).limit(1)
+    latest = [F.max_by(name, "batch_id").alias(name) for name in ("star_rows", "acted_in_edges")]
+    last = spark.read.parquet(sink).agg(*latest).select(F.coalesce("star_rows", F.lit(0)).alias("star_rows"), "acted_in_edges")
     return last.select(
         F.col("star_rows").cast("long"),
         F.coalesce(F.col("acted_in_edges"), F.lit(0)).cast("long").alias("acted_in_edges"),

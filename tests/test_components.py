@@ -95,3 +95,12 @@ def test_chain_sizes_match_union_find(chain_case):
     assert got[1] == (40, 39)
     assert got[41] == (35, 30)
     assert got[76] == (1, 0)
+
+
+@pytest.mark.parametrize("length", [800, 5000])
+def test_long_shuffled_chain_is_one_part(spark, length):
+    ids = random.Random(length).sample(range(1, 10 * length), length)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    found = components.smallest_reachable(links).collect()
+    assert len(found) == length
+    assert {row.component for row in found} == {min(ids)}
