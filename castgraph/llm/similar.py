@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgraph.llm import shards
-from castgraph.llm.links import smallest_reachable
 from castgraph.llm.words import Words, mix, slices
+from castgraph.operators.components import smallest_reachable
 from castgraph.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
