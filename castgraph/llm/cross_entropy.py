@@ -94,13 +94,23 @@ def entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
             single = (counts[kind][word] + 1) / (counts[kind].sum() + START)
             seen = np.bincount(at[own], minlength=len(pairs))
             loss.append(-np.log((seen + SMOOTHING * single) / (np.maximum(counts[kind][before], seen) + SMOOTHING)))
+        own = ids != _TARGET
+        ids, owner = np.unique(ids[own], return_inverse=True)
+        sums = np.bincount(owner, weights=(loss[1] - loss[0])[at[own]], minlength=len(ids))
+        values = np.stack((sums.astype("<f4").view("<u4"), np.bincount(owner, minlength=len(ids)).astype("<u4")), 1)
+        return pa.Table.from_batches([shards.pack(ids % n_shards, np.arange(len(ids)), ids, values.view(np.uint64).ravel())])
+
+    def total(table: pa.Table) -> pa.Table:
+        ids, values = shards.unpack(table, np.uint64)
         ids, owner = np.unique(ids, return_inverse=True)
-        sums, n = np.bincount(owner, weights=(loss[1] - loss[0])[at]), np.bincount(owner)
-        return pa.table({"doc_id": ids, "difference": sums, "n": n}).filter(pa.array(ids != _TARGET))
-
-    parts = texts.select("doc_id", "text").mapInArrow(scatter, shards.SCHEMA).groupBy("shard")
-    scores = parts.applyInArrow(compare, "doc_id long, difference double, n long").groupBy("doc_id")
-    scores = scores.agg(F.sum("n").alias("n_tokens"), (F.sum("difference") / F.sum("n")).alias("score"))
+        difference, n = values.view("<u4").reshape(-1, 2).T
+        n_tokens = np.bincount(owner, weights=n).astype(np.int64)
+        score = np.bincount(owner, weights=np.ascontiguousarray(difference).view("<f4")) / n_tokens
+        return pa.table({"doc_id": ids, "n_tokens": n_tokens, "score": score})
+
+    sent = texts.select("doc_id", "text").mapInArrow(scatter, shards.SCHEMA)
+    sums = sent.groupBy("shard").applyInArrow(compare, shards.SCHEMA)
+    scores = sums.groupBy("shard").applyInArrow(total, "doc_id long, n_tokens long, score double")
     return docs.select("doc_id").join(scores, "doc_id", "left").select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), "score")
 
 
