@@ -44,7 +44,15 @@ def vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     counted = texts.mapInArrow(count, "word long, background long, target long").groupBy("word")
     counted = counted.agg(F.sum("background").alias("background"), F.sum("target").alias("target")).persist()
     total = counted.agg(F.sum("background"), F.sum("target")).first()
-    rows = counted.orderBy(F.desc(F.col("background") + F.col("target")), "word").limit(VOCABULARY).collect()
+    # Words go by steps of frequency, 2 % each, so that the driver gets one row for each step and then the vocabulary alone.
+    step = F.floor(50 * F.log(F.col("background") + F.col("target")))
+    lowest, size = 1 << 30, 0
+    for row in sorted(counted.groupBy(step.alias("step")).count().collect(), reverse=True):
+        size += row["count"]
+        if size > VOCABULARY:
+            break
+        lowest = row.step
+    rows = counted.where(step >= lowest).collect()
     counted.unpersist()
     hashes = np.array([row.word for row in rows], np.int64).view(np.uint64)
     turn = np.argsort(hashes)
@@ -76,8 +84,8 @@ def entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
                 hashes = words.hashes()
                 if not len(hashes):
                     continue
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                word = np.where(known[at] == hashes, at + 1, 0)
+                at = np.searchsorted(known, hashes)
+                word = np.where(np.append(known, np.uint64(0))[at] == hashes, at + 1, 0) * (at < len(known))
                 before = np.append(START, word[:-1])
                 before[words.first[:-1][words.count > 0]] = START
                 pairs = (before * (START + 1) + word).astype(np.uint64)
