@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from castgraph.llm.bpe import _codec, read_vocabulary
 from castgraph.llm.words import slices
+from castgraph.session import checkpoint_dir
 
 #: Lengths whose sums are taken together before those of longer ones are added.
 BLOCK = 1024
@@ -39,7 +40,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     An empty table gives no rows.
     """
     counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("docs")).withColumn("block", F.expr(f"n_tokens div {BLOCK}"))
-    counts = counts.withColumn("tokens", F.col("n_tokens") * F.col("docs"))
+    checkpoint_dir(lengths.sparkSession)
+    # Read twice below; without this, every text would be encoded twice.
+    counts = counts.withColumn("tokens", F.col("n_tokens") * F.col("docs")).checkpoint()
     blocks = counts.groupBy("block").agg(F.sum("docs").alias("d"), F.sum("tokens").alias("t"))
     # One row per thousand lengths: as many as the longest text needs, whatever the number of texts.
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
