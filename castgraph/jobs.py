@@ -112,6 +112,10 @@ def repeated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tabular.repeated_titles(session_tables(spark, data_dir).movies)
 
 
+def name_lookup_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tabular.name_lookup_normalized(session_tables(spark, data_dir).people, NAME)
+
+
 # Path-returning graph queries ---------------------------------------------
 
 def ego_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +187,11 @@ def shortest_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation.shortest_chain(session_graph(spark, data_dir), SOURCE, TARGET, 6)
 
 
+def movie_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shortest chain of casts between movies 14 and 42."""
+    return separation.movie_separation(session_graph(spark, data_dir), 14, 42)
+
+
 def pair_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation.pair_separation(session_graph(spark, data_dir), _requests(spark, data_dir), 6)
 
@@ -213,6 +222,10 @@ def repeat_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     return costars.repeat_collaborators(session_graph(spark, data_dir))
 
 
+def costar_year_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costars.costar_year_span(session_graph(spark, data_dir))
+
+
 def top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     return costars.top_collaborators(session_graph(spark, data_dir), 5)
 

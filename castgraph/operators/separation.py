@@ -12,6 +12,8 @@ Two people are one degree apart when both are credited in the same movie.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,13 +128,13 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
+def multi_source_bfs(graph: Graph, roots: DataFrame | None, max_degree: int | None,
                      targets: DataFrame | None = None, seeds: DataFrame | None = None) -> DataFrame:
     """Breadth-first search from many roots at once over shared movies.
 
     ``roots`` has one column ``root`` (person ids).  Returns (root, person_id,
     degree, via_movie_id, parent_id): the smallest degree of every person
-    reached within ``max_degree``, with one movie and one previous person on
+    reached within ``max_degree`` (None: at all), with one movie and one previous person on
     a shortest chain (null for the root).  Roots without an edge reach nobody.
     When ``targets`` (root, target) is given, a root stops expanding once all
     of its targets are reached.  ``seeds`` (root, person_id), when given,
@@ -163,7 +165,7 @@ def multi_source_bfs(graph: Graph, roots: DataFrame, max_degree: int,
     visited_parts = [first]
     movie_parts: list[DataFrame] = []
     frontier = first.select("root", "person_id")
-    for degree in range(1, max_degree + 1):
+    for degree in itertools.count(1) if max_degree is None else range(1, max_degree + 1):
         visited = _union(visited_parts)
         if targets is not None:
             open_targets = targets.join(
@@ -260,6 +262,38 @@ def shortest_chain(graph: Graph, source_id: int, target_id: int, max_degree: int
     )
 
 
+def movie_separation(graph: Graph, source_id: int, target_id: int) -> DataFrame:
+    """One shortest chain of movies, each sharing a person with the one before.
+
+    Returns (step, movie_id, title, via_person_id, via_name) from the source at
+    step 0 to the target; no rows if nothing links them or either has no cast.
+    The search starts from the source's whole cast and ends once the target's
+    is reached; only the chain's own rows come to the driver.
+    """
+    spark = graph.person.sparkSession
+    cast = lambda movie: graph.edges.where(F.col("movie_id") == movie).select("person_id").distinct()
+    steps: list[tuple[int, int | None]] = []
+    if source_id == target_id:
+        steps = [(source_id, None)] if not cast(source_id).isEmpty() else []
+    else:
+        root = F.lit(source_id).cast("long").alias("root")
+        visited = multi_source_bfs(
+            graph, None, None, cast(target_id).select(root, F.col("person_id").alias("target")), cast(source_id).select(root, "person_id")
+        )
+        person = visited.join(cast(target_id), "person_id", "left_semi").orderBy("degree", "person_id").first()
+        movie = target_id
+        while person is not None:
+            steps.append((movie, person.person_id))
+            movie, before = person.via_movie_id, person.parent_id
+            person = None if before is None else visited.where(F.col("person_id") == before).first()
+        steps = [*steps, (source_id, None)][::-1] if steps else []
+    rows = [(i, movie, person) for i, (movie, person) in enumerate(steps)]
+    chain = spark.createDataFrame(rows, "step int, movie_id long, via_person_id long")
+    titles = graph.movie.select(F.col("id").alias("movie_id"), "title")
+    names = graph.person.select(F.col("id").alias("via_person_id"), F.col("name").alias("via_name"))
+    return chain.join(titles, "movie_id").join(names, "via_person_id", "left").select("step", "movie_id", "title", "via_person_id", "via_name")
+
+
 def pair_separation(graph: Graph, requests: DataFrame, max_degree: int = 6,
                     heavy_cast: int = DEFAULT_HEAVY_CAST) -> DataFrame:
     """Degree between each requested pair, null beyond the bound or without edges.

@@ -8,6 +8,10 @@ Unicode code point (Spark's binary string order).
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -259,3 +263,28 @@ def repeated_titles(movies: DataFrame) -> DataFrame:
 
 REPEATED_TITLES_SQL = """SELECT title, count(*) AS movies, min(year) AS first_year, max(year) AS last_year
 FROM movies GROUP BY title HAVING count(*) > 1"""
+
+
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def normalized_name(name: str) -> str:
+    """A form that names share if they differ only in case, white space or composed accents."""
+    folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", name).casefold())
+    return _WHITE_SPACE.sub(" ", folded).strip(" ")
+
+
+def name_lookup_normalized(people: DataFrame, name: str) -> DataFrame:
+    """People whose names match ``name`` apart from case, white space and Unicode form: (id, name, birth).
+
+    Accents, punctuation and suffixes count.  A blank name finds blank names.
+    Spark has no Unicode normalisation, so names are compared in Arrow batches.
+    """
+    wanted = normalized_name(name)
+
+    @F.pandas_udf("boolean")
+    def matches(names: pd.Series) -> pd.Series:
+        return names.map(lambda n: normalized_name(n) == wanted)
+
+    return people.where(matches("name")).select("id", "name", "birth")
