@@ -36,9 +36,6 @@ STARS_SCHEMA = T.StructType(
 )
 
 SCHEMAS = {"people": PEOPLE_SCHEMA, "movies": MOVIES_SCHEMA, "stars": STARS_SCHEMA}
-# Required (NOT NULL) columns and primary keys of each table.
-REQUIRED = {"people": ["id", "name"], "movies": ["id", "title"], "stars": ["person_id", "movie_id"]}
-PRIMARY_KEYS = {"people": "id", "movies": "id"}
 
 
 @dataclass(frozen=True)
@@ -74,77 +71,6 @@ def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     )
 
 
-# Unused character taken as the CSV null marker, so that a quoted empty field
-# stays an empty string while an unquoted empty field still reads as null.
-_NULL_MARKER = "\u0001"
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Read a headed CSV file into a declared schema.
-
-    Doubled quotes escape a quote and quoted fields may span lines.  A record
-    that does not fit the schema raises when the data is read (FAILFAST); run
-    ``validate`` on every column to surface it.  ``multi_line`` keeps quoted
-    newlines intact but stops Spark from splitting one file across tasks.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-        .option("nullValue", _NULL_MARKER)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-
-
-def null_violations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count nulls per required column in one pass: (column_name, nulls)."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return counts.unpivot([], cols, "column_name", "nulls")
-
-
-def key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Key values that occur more than once: (key, n)."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-    )
-
-
-def validate(tables: Tables) -> None:
-    """Raise if a required value is missing or a primary key repeats.
-
-    Every column is read, so a malformed CSV record also raises here.
-    """
-    for name, df in tables.as_dict().items():
-        nulls = null_violations(df, REQUIRED[name]).where(F.col("nulls") > 0).collect()
-        if nulls:
-            detail = ", ".join(f"{r['column_name']}={r['nulls']}" for r in nulls)
-            raise ValueError(f"{name}: null required values ({detail})")
-        key = PRIMARY_KEYS.get(name)
-        if key is not None and not key_violations(df, key).isEmpty():
-            raise ValueError(f"{name}: repeated {key}")
-
-
-def load_csv_tables(spark: SparkSession, people_path: str, movies_path: str, stars_path: str,
-                    multi_line: bool = True) -> Tables:
-    """Read and check three headed CSV files; raises on any violation."""
-    tables = Tables(
-        people=read_csv(spark, people_path, PEOPLE_SCHEMA, multi_line),
-        movies=read_csv(spark, movies_path, MOVIES_SCHEMA, multi_line),
-        stars=read_csv(spark, stars_path, STARS_SCHEMA, multi_line),
-    )
-    validate(tables)
-    return tables
-
-
 def save_tables(tables: Tables, path: str) -> None:
     """Replace the stored tables under ``path``: one Parquet dataset per table.
 
