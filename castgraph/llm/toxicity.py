@@ -1,8 +1,9 @@
 """Toxicity scores from a lexicon that also catches misspelled terms.
 
 Terms (whole words, or stems that begin a word) are learned from labelled
-texts and joined with a short list of insults.  A Levenshtein automaton of
-all terms, walked through their trie, accepts words one edit away.  The words
+texts and joined with a short list of insults.  A stem counts only where a
+text uses it repeatedly, since ordinary words may begin alike.  A Levenshtein
+automaton of all terms, walked through their trie, accepts words one edit away.  The words
 around each hit tell abuse from quotation, and a logistic regression turns
 the weighted hits of a text into its score.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +40,23 @@ END = "$"
 #: Whole words from this length on may differ by one edit.
 MIN_FUZZY = 5
 CONTEXT = 5
+#: Letters of a stem, and how often a text has to use it: at least twice, and once in so many words.
+STEM_LETTERS = range(4, 13)
+STEM_GAP = 100
 _WORD = re.compile(r"\w+")
 _QUOTES = re.compile(r"[\"“”„«»]")
 
 
+def repeated_stems(words: list[str], known: Set[str] | None = None) -> set[str]:
+    """Beginnings of words, of the ``known`` ones if given, that a text uses often enough to count."""
+    counts: Counter[str] = Counter()
+    for word, n in Counter(words).items():
+        for stem in (word[:k] for k in STEM_LETTERS if k <= len(word)):
+            if known is None or stem in known:
+                counts[stem] += n
+    return {stem for stem, n in counts.items() if n >= 2 and n * STEM_GAP >= len(words)}
+
+
 class TermAutomaton:
     """Accepts words that begin with a stem or lie within one edit of a whole-word term.
 
@@ -50,9 +64,11 @@ class TermAutomaton:
     """
 
     def __init__(self, terms: Iterable[str]) -> None:
+        terms = set(terms)
+        self.stems = {term for term in terms if not term.endswith(END)}
         self.children: list[dict[str, int]] = [{}]
         self.ends, self.fuzzy = [False], [False]
-        for term in sorted(set(terms)):
+        for term in sorted(terms):
             whole, node = term.endswith(END), 0
             may = whole and len(term) - 1 >= MIN_FUZZY
             self.fuzzy[0] |= may
@@ -137,11 +153,18 @@ def context_features(text: str, hits: dict[str, int]) -> list[float]:
 
 def text_features(automaton: TermAutomaton, texts: list[str | None]) -> np.ndarray:
     """A row of context features for each text; zeros without hits."""
-    lower = [(t or "").lower() for t in texts]
-    words = [set(_WORD.findall(t)) for t in lower]
-    hits = {w: edits for w in set().union(*words) if (edits := automaton.match(w)) is not None}
-    found = hits.keys()
-    return np.array([[0.0] * 5 if found.isdisjoint(ws) else context_features(t, hits) for t, ws in zip(lower, words)]).reshape(-1, 5)
+    hits: dict[str, int | None] = {}
+    rows = []
+    for text in ((t or "").lower() for t in texts):
+        words = _WORD.findall(text)
+        different = set(words)
+        hits.update((w, automaton.match(w)) for w in different - hits.keys())
+        found = {w: edits for w in different if (edits := hits[w]) is not None}
+        if found and automaton.stems:
+            rare = automaton.stems - repeated_stems(words, automaton.stems)
+            found = {w: edits for w, edits in found.items() if not any(w[:k] in rare for k in STEM_LETTERS)}
+        rows.append(context_features(text, found) if found else [0.0] * 5)
+    return np.array(rows).reshape(-1, 5)
 
 
 def learn_terms(sample: DataFrame) -> list[str]:
@@ -157,9 +180,9 @@ def learn_terms(sample: DataFrame) -> list[str]:
         counts: list[Counter[str]] = [Counter(), Counter()]
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = {w[:24] + END * (len(w) <= 24) for w in _WORD.findall((text or "").lower()) if not w.isdigit()}
+                words = [w for w in _WORD.findall((text or "").lower()) if not w.isdigit()]
                 counts[label][""] += 1
-                counts[label].update({w[:n] for w in words for n in range(4, min(len(w), 12) + 1)} | words)
+                counts[label].update(repeated_stems(words) | {w + END for w in words if len(w) <= 24})
         if names := list(counts[0] | counts[1]):
             columns = [names, [counts[1][t] for t in names], [counts[0][t] for t in names]]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0]), *(pa.array(c, pa.int64()) for c in columns[1:])], ["term", "toxic", "clean"])
@@ -185,8 +208,8 @@ def learn_terms(sample: DataFrame) -> list[str]:
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [{w + END for w in _WORD.findall((t or "").lower())} for t in batch.column("text").to_pylist()]
-            found = [sorted({w[:n] for w in ws for n in range(4, len(w) + 1)} & chosen) for ws in words]
+            words = [_WORD.findall((t or "").lower()) for t in batch.column("text").to_pylist()]
+            found = [sorted(repeated_stems(ws, chosen) | {w + END for w in ws} & chosen) for ws in words]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["terms"])
 
     left = [set(row.terms) for row in texts.where("label = 1").mapInArrow(present, "terms array<string>").collect()]

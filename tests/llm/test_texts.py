@@ -171,6 +171,14 @@ def test_lexicon_catches_misspellings_and_knows_quotation():
     assert abuse[0] > 0 == abuse[-1] and quoted[-1] > 0 == quoted[0]
 
 
+def test_stem_counts_only_where_repeated():
+    automaton = toxicity.TermAutomaton(["lowei", "scum$"])
+    filler = " word" * 150  # made up for the test, like the stems
+    texts = ["loweia then loweib", "loweia once", "loweia and loweib" + filler, "one scum" + filler, "", None]
+    assert [bool(row.any()) for row in toxicity.text_features(automaton, texts)] == [True, False, False, True, False, False]
+    assert toxicity.repeated_stems(["loweia", "loweib", "low"], {"lowei", "low"}) == {"lowei"}
+
+
 @pytest.mark.parametrize("module, label", [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_classifiers_on_held_out_rows_and_without_labels(spark, module, label):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
