@@ -173,7 +173,7 @@ def test_lexicon_catches_misspellings_and_knows_quotation():
 
 def test_stem_counts_only_where_repeated():
     automaton = toxicity.TermAutomaton(["lowei", "scum$"])
-    filler = " word" * 150  # made up for the test, like the stems
+    filler = " word" * 250  # made up for the test, like the stems
     texts = ["loweia then loweib", "loweia once", "loweia and loweib" + filler, "one scum" + filler, "", None]
     assert [bool(row.any()) for row in toxicity.text_features(automaton, texts)] == [True, False, False, True, False, False]
     assert toxicity.repeated_stems(["loweia", "loweib", "low"], {"lowei", "low"}) == {"lowei"}
