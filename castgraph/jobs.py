@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import components, costars, estimates, paths, profiles, separation, tabular
+from castgraph.operators import components, costars, estimates, influence, paths, profiles, separation, tabular
 from castgraph.plans import graph as graph_build
 from castgraph.plans import load, suites
 from castgraph.plans.graph import with_properties
@@ -272,6 +272,10 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.component_sizes(session_graph(spark, data_dir))
 
 
+def influence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return influence.influence_scores(session_graph(spark, data_dir))
+
+
 # CSV deliveries -------------------------------------------------------------
 
 def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:

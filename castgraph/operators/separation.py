@@ -403,27 +403,58 @@ def pair_separation(graph: Graph, requests: DataFrame, max_degree: int = 6,
     )
 
 
-def pair_degree_checks(stars: DataFrame, requests: DataFrame) -> DataFrame:
+def pair_degree_checks(stars: DataFrame, requests: DataFrame, heavy_cast: int = DEFAULT_HEAVY_CAST) -> DataFrame:
     """Raw-credit degree 1 and degree 2-or-less for every request.
 
-    Checked once per distinct pair: the movie sets of the two ends are
-    intersected for degree 1 and their cast sets for degree 2.
+    Two people are within degree 2 when their circles, the casts of all their
+    movies, overlap.  Each distinct person asked about gets one circle from
+    movies of up to ``heavy_cast`` people; a pair looks up the smaller of its
+    two circles in the other.  Casts beyond that size are never listed: for
+    every circle it is enough to know which of these movies it touches.
     """
-    pairs = requests.select("source_id", "target_id").distinct()
-    credits = stars.select("person_id", "movie_id").distinct()
-    a_movies = pairs.join(credits.withColumnRenamed("person_id", "source_id"), "source_id")
-    b_movies = pairs.join(credits.withColumnRenamed("person_id", "target_id"), "target_id")
-    keys = ["source_id", "target_id"]
-    d1 = a_movies.join(b_movies, keys + ["movie_id"], "left_semi").select(*keys).distinct()
-    a_cast = a_movies.join(credits, "movie_id").select(*keys, "person_id").distinct()
-    b_cast = b_movies.join(credits, "movie_id").select(*keys, "person_id").distinct()
-    d2 = a_cast.join(b_cast, keys + ["person_id"], "left_semi").select(*keys).distinct()
+    s, t = "source_id", "target_id"
+    pairs = requests.select(s, t).distinct()
+    credits = _cut(stars.select("person_id", "movie_id").distinct())
+    sizes = credits.groupBy("movie_id").agg(F.count(F.lit(1)).alias("cast_n"))
+    large = sizes.where(F.col("cast_n") > heavy_cast).select("movie_id")
+    in_large = _cut(credits.join(large, "movie_id", "left_semi"))
+    ends = pairs.select(F.col(s).alias("end")).union(pairs.select(t)).distinct()
+    movies = _cut(ends.join(credits, F.col("end") == F.col("person_id")).select("end", "movie_id"))
+    own_large = movies.join(large, "movie_id", "left_semi")
+    circle = _cut(
+        movies.join(large, "movie_id", "left_anti").join(credits, "movie_id").select("end", "person_id").distinct()
+    )
+    # The large movies that share a member with one of the end's own movies, itself included.
+    other = in_large.select("person_id", F.col("movie_id").alias("other_id"))
+    linked = in_large.join(other, "person_id").select("movie_id", "other_id").distinct()
+    touched = _cut(
+        circle.join(in_large, "person_id").select("end", "movie_id")
+        .union(own_large.join(linked, "movie_id").select("end", F.col("other_id").alias("movie_id")))
+        .distinct()
+    )
+
+    def shared(a: DataFrame, b: DataFrame, near: str, far: str, key: str, among: DataFrame = pairs) -> DataFrame:
+        listed = among.join(a.withColumnRenamed("end", near), near)
+        return listed.join(b.withColumnRenamed("end", far), [far, key], "left_semi").select(s, t)
+
+    people = circle.groupBy("end").agg(F.count(F.lit(1)).alias("n"))
+    sized = pairs.join(people.select(F.col("end").alias(s), F.col("n").alias("sn")), s).join(
+        people.select(F.col("end").alias(t), F.col("n").alias("tn")), t
+    )
+    d1 = shared(movies, movies, s, t, "movie_id").distinct()
+    d2 = (
+        shared(circle, circle, s, t, "person_id", sized.where("sn <= tn"))
+        .union(shared(circle, circle, t, s, "person_id", sized.where("sn > tn")))
+        .union(shared(own_large, touched, s, t, "movie_id"))
+        .union(shared(own_large, touched, t, s, "movie_id"))
+        .distinct()
+    )
     flagged = (
-        pairs.join(d1.withColumn("d1", F.lit(True)), keys, "left")
-        .join(d2.withColumn("d2", F.lit(True)), keys, "left")
-        .select(*keys, F.coalesce("d1", F.lit(False)).alias("degree_1"), F.coalesce("d2", F.lit(False)).alias("degree_2_or_less"))
+        pairs.join(d1.withColumn("d1", F.lit(True)), [s, t], "left")
+        .join(d2.withColumn("d2", F.lit(True)), [s, t], "left")
+        .select(s, t, F.coalesce("d1", F.lit(False)).alias("degree_1"), F.coalesce("d2", F.lit(False)).alias("degree_2_or_less"))
     )
-    return requests.join(flagged, keys).select("request_id", "degree_1", "degree_2_or_less")
+    return requests.join(flagged, [s, t]).select("request_id", "degree_1", "degree_2_or_less")
 
 
 PAIR_DEGREE_CHECKS_SQL = """WITH pairs AS (SELECT DISTINCT source_id, target_id FROM pair_requests),
