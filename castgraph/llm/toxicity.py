@@ -47,14 +47,15 @@ _WORD = re.compile(r"\w+")
 _QUOTES = re.compile(r"[\"“”„«»]")
 
 
-def repeated_stems(words: list[str], known: Set[str] | None = None) -> set[str]:
-    """Beginnings of words, of the ``known`` ones if given, that a text uses often enough to count."""
+def repeated_stems(words: list[str], known: Set[str] | None = None, total: int | None = None) -> set[str]:
+    """Beginnings of words, of the ``known`` ones if given, that a text of ``total`` words uses often enough to count."""
+    total = len(words) if total is None else total
     counts: Counter[str] = Counter()
     for word, n in Counter(words).items():
         for stem in (word[:k] for k in STEM_LETTERS if k <= len(word)):
             if known is None or stem in known:
                 counts[stem] += n
-    return {stem for stem, n in counts.items() if n >= 2 and n * STEM_GAP >= len(words)}
+    return {stem for stem, n in counts.items() if n >= 2 and n * STEM_GAP >= total}
 
 
 class TermAutomaton:
@@ -160,8 +161,9 @@ def text_features(automaton: TermAutomaton, texts: list[str | None]) -> np.ndarr
         different = set(words)
         hits.update((w, automaton.match(w)) for w in different - hits.keys())
         found = {w: edits for w in different if (edits := hits[w]) is not None}
-        if found and automaton.stems:
-            rare = automaton.stems - repeated_stems(words, automaton.stems)
+        begun = {w for w in found if any(w[:k] in automaton.stems for k in STEM_LETTERS)}
+        if begun:
+            rare = automaton.stems - repeated_stems([w for w in words if w in begun], automaton.stems, len(words))
             found = {w: edits for w, edits in found.items() if not any(w[:k] in rare for k in STEM_LETTERS)}
         rows.append(context_features(text, found) if found else [0.0] * 5)
     return np.array(rows).reshape(-1, 5)
