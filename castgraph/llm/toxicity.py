@@ -159,7 +159,7 @@ def text_features(automaton: TermAutomaton, texts: list[str | None]) -> np.ndarr
     for text in ((t or "").lower() for t in texts):
         words = _WORD.findall(text)
         different = set(words)
-        hits.update((w, automaton.match(w)) for w in different - hits.keys())
+        hits.update({w: automaton.match(w) for w in different if w not in hits})
         found = {w: edits for w in different if (edits := hits[w]) is not None}
         begun = {w for w in found if any(w[:k] in automaton.stems for k in STEM_LETTERS)}
         if begun:
