@@ -163,6 +163,41 @@ def test_entropy_difference_prefers_the_target(spark):
     assert max(found[i].score for i in range(10, 40)) < min(found[i].score for i in range(40, 70))
 
 
+@pytest.mark.parametrize("frequent", [0, 5, 65_000])
+def test_entropy_difference_matches_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(cross_entropy, "FREQUENT", frequent)
+    rng = random.Random(8)
+    make = lambda k: " ".join(f"w{int(rng.paretovariate(0.7)) % k}" for _ in range(rng.randrange(40)))
+    corpora = [[t or "" for t in ODD] + [make(300) for _ in range(60)], [make(90) for _ in range(40)]]
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    split = [[ws for t in texts if (ws := WORD.findall(t.translate(lower)))] for texts in corpora]
+    words = [Counter(w for ws in texts for w in ws) for texts in split]
+    pairs = [Counter(p for ws in texts for p in zip([None, *ws], ws)) for texts in split]
+    every = words[0] + words[1]
+
+    def loss(k, before, word):
+        room = len(words[k]) + 1
+        single = (words[k][word] + room * every[word] / every.total()) / (words[k].total() + room)
+        context = len(split[k]) if before is None else words[k][before]
+        return -math.log((pairs[k][before, word] + 100 * single) / (context + 100))
+
+    target = spark.createDataFrame([(t,) for t in corpora[1]], "text string")
+    for row in cross_entropy.entropy_difference(frame(spark, corpora[0]), target).collect():
+        ws = WORD.findall(corpora[0][row.doc_id].translate(lower))
+        assert row.n_tokens == len(ws)
+        if ws:
+            expected = sum(loss(1, b, w) - loss(0, b, w) for b, w in zip([None, *ws], ws)) / len(ws)
+            assert math.isclose(row.score, expected, abs_tol=1e-4)
+
+
+def test_rare_words_tell_texts_apart(spark):
+    many = [" ".join(f"w{i}" for i in range(k, k + 1000)) for k in range(0, 70_000, 1000)] * 4
+    ours, theirs = (" ".join(f"{name}{i}" for i in range(50)) for name in ("ours", "theirs"))
+    target = spark.createDataFrame([(ours,)], "text string")
+    found = {r.doc_id: r.score for r in cross_entropy.entropy_difference(frame(spark, [ours, theirs, *many]), target).collect()}
+    assert found[0] < found[1] - 0.5
+
+
 def test_lexicon_catches_misspellings_and_knows_quotation():
     automaton = toxicity.TermAutomaton(["idiot$", "lowei", "scum$"])
     edits = {w: automaton.match(w) for w in ("idiot", "idot", "idiiot", "1diot", "idioten", "loweiabc", "lowe", "lowex", "scun", "")}
