@@ -2,7 +2,8 @@
 
 The longest-common-prefix intervals of the suffix array are the maximal
 repeated substrings.  The rules limit how much of a text their united spans
-cover and how long the longest one is.
+cover and how long the longest one is.  Any long text uses some phrases of a
+few words again, so these count only where they recur nearby.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ from castgraph.llm.words import Words, covered, mix, slices
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_WORDS_PERCENT = 20
-#: A repeat counts towards coverage from this many words on.
+#: A repeat counts towards coverage from this many words on, or from MIN_NEARBY_REPEAT within one stretch of so many words.
 MIN_REPEAT = 5
-MAX_COVERED_FRACTION = 0.2
+MIN_NEARBY_REPEAT = 2
+STRETCH = 1000
+#: Twice what any of 3,330 texts labelled as clean reaches, as a phrase used again makes up much of a very short text.
+MAX_COVERED_FRACTION = 0.4
 MAX_LONGEST_REPEAT = 100
 
 _SYMBOLS = np.zeros(256, np.int64)
@@ -82,6 +86,13 @@ def suffix_repeats(words: np.ndarray, text_of: np.ndarray, first: np.ndarray) ->
     return longest
 
 
+def counted_repeats(words: Words, hashes: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """For each word, the length of the repeat starting there that counts towards coverage, or 0."""
+    heads = (np.arange(len(hashes)) - words.first[:-1][words.text_of]) % STRETCH == 0
+    nearby = suffix_repeats(hashes, np.cumsum(heads) - 1, np.append(np.flatnonzero(heads), len(hashes)))
+    return np.where(longest >= MIN_REPEAT, longest, np.where(nearby >= MIN_NEARBY_REPEAT, nearby, 0))
+
+
 def _repeated_lines(words: Words) -> np.ndarray:
     """How many lines with a word equal an earlier line of the same text."""
     n = len(words.text_at) - 1
@@ -109,12 +120,14 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             in_word = ~words.space()
             word_chars = per_text((in_word & ((words.data & 0xC0) != 0x80)).astype(np.int64))
             n_symbols = per_text(_SYMBOLS[words.data])
-            longest = suffix_repeats(words.hashes(), words.text_of, words.first)
+            hashes = words.hashes()
+            longest = suffix_repeats(hashes, words.text_of, words.first)
             total = len(longest)
             again = np.flatnonzero(longest >= WINDOW)
             repeat_words = np.bincount(words.text_of[covered(total, again, again + WINDOW)], minlength=n)
-            spans = np.flatnonzero(longest >= MIN_REPEAT)
-            covers = np.bincount(words.text_of[covered(total, spans, spans + longest[spans])], minlength=n)
+            counted = counted_repeats(words, hashes, longest)
+            spans = np.flatnonzero(counted)
+            covers = np.bincount(words.text_of[covered(total, spans, spans + counted[spans])], minlength=n)
             top = np.zeros(n, np.int64)
             np.maximum.at(top, words.text_of, longest)
             failed = (n_words < MIN_WORDS) | (100 * repeat_words > MAX_REPEAT_WORDS_PERCENT * n_words)

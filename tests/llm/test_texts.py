@@ -57,6 +57,17 @@ def test_repetition_rules_match_brute_force(spark):
         assert row.base_failed == (len(words) < 10 or 100 * len(again) > 20 * len(words))
 
 
+def test_short_repeats_count_only_nearby(spark):
+    plain = [f"w{i}" for i in range(40)]
+    phrases = " ".join(f"one of {' '.join(f'x{i}y{k}' for k in range(1200))}" for i in range(3))
+    stuck = [" ".join(w for w in plain for _ in range(n)) for n in (3, 5)]  # made up for the test
+    texts = [*stuck, " ".join(plain), phrases, "one of the best and one of us all here today"]
+    found = {r.doc_id: r for r in repetition.repetition_rules(frame(spark, texts)).collect()}
+    assert [found[i].base_failed for i in range(5)] == [False] * 5
+    assert [found[i].kept for i in range(5)] == [False, False, True, True, True]
+    assert [found[i].covered_fraction for i in range(4)] == [1.0, 1.0, 0.0, 0.0]
+
+
 def test_bpe_matches_the_tokenizers_library_and_round_trips(spark):
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
     rng = random.Random(5)
