@@ -93,8 +93,9 @@ class AttentionModel:
         de = (a[:, None] * dz[owner] + dv @ gate_v.T + du @ gate_u.T) * (1 - e**2)
         return [x.T @ de, e.T @ dv, e.T @ du, (v * u).T @ ds, z.T @ d, np.array([d.sum()])]
 
-    def fit(self, x: np.ndarray, first: np.ndarray, label: np.ndarray, epochs: int = 30, rate: float = 0.01) -> AttentionModel:
-        """Train by Adam over batches of texts; both classes weigh by their square root, which tempers a rare one."""
+    def fit(self, x: np.ndarray, first: np.ndarray, label: np.ndarray, weight: np.ndarray, epochs: int = 30, rate: float = 0.01) -> AttentionModel:
+        """Train by Adam over batches of texts, each text with its weight."""
+        weight = weight / weight.mean()
         self.mean, self.spread = x.mean(axis=0), x.std(axis=0) + 0.01
         x = (x - self.mean) / self.spread
         shapes = [(x.shape[1], 24), (24, self.hidden), (24, self.hidden), (self.hidden,), (24,), (1,)]
@@ -107,7 +108,7 @@ class AttentionModel:
                 at = np.append(0, np.cumsum(counts))
                 rows = np.repeat(first[texts] - at[:-1], counts) + np.arange(at[-1])
                 step += 1
-                for k, g in enumerate(self._gradients(x[rows], at, label[texts], np.ones(len(texts)))):
+                for k, g in enumerate(self._gradients(x[rows], at, label[texts], weight[texts])):
                     g = g + 1e-4 * self.weights[k]
                     m[k], s[k] = 0.9 * m[k] + 0.1 * g, 0.99 * s[k] + 0.01 * g * g
                     self.weights[k] -= rate * (m[k] / (1 - 0.9**step)) / (np.sqrt(s[k] / (1 - 0.99**step)) + 1e-8)
@@ -129,13 +130,15 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Attenti
                     rows = np.unique(np.linspace(first[i], first[i + 1] - 1, min(TRAINING_PASSAGES, first[i + 1] - first[i])).astype(int))
                     yield pa.RecordBatch.from_pydict({"label": [value], "x": [x[rows].astype("<f4").tobytes()]})
 
-    rows = training_sample(docs, labels, label, TRAINING_TEXTS).mapInArrow(encode, "label long, x binary").collect()
+    sample, weights = training_sample(docs, labels, label, TRAINING_TEXTS)
+    rows = sample.mapInArrow(encode, "label long, x binary").collect()
     rows.sort(key=lambda row: (row.label, row.x))
     value = np.array([row.label for row in rows], float)
     if len(set(value)) < 2:
         return None
     bags = [np.frombuffer(row.x, "<f4").reshape(-1, _PAIRS + _STATS) for row in rows]
-    return AttentionModel().fit(np.vstack(bags).astype(float), np.append(0, np.cumsum([len(b) for b in bags])), value)
+    first = np.append(0, np.cumsum([len(b) for b in bags]))
+    return AttentionModel().fit(np.vstack(bags).astype(float), first, value, weights[value.astype(int)])
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

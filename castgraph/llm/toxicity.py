@@ -169,9 +169,13 @@ def text_features(automaton: TermAutomaton, texts: list[str | None]) -> np.ndarr
     return np.array(rows).reshape(-1, 5)
 
 
-def learn_terms(sample: DataFrame) -> list[str]:
+def learn_terms(sample: DataFrame, weights: np.ndarray) -> list[str]:
     """Words and stems that tell toxic texts from others, from a bounded labelled sample (text, label).
 
+    ``weights`` says how many texts a clean and a toxic one of the sample stand
+    for.  A term's precision is that among all these; the evidence for it is
+    what the sample itself shows.
+
     A stem gives way to a longer one that occurs in three quarters as many
     texts, so that terms are as specific as the labels allow.  Each term then has to
     explain toxic texts that no better term explains; otherwise any word of a
@@ -191,7 +195,8 @@ def learn_terms(sample: DataFrame) -> list[str]:
 
     texts = sample.dropDuplicates(["text"])
     counts = texts.mapInArrow(stems, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    precise = counts.where((F.col("term") == "") | (F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean"))))
+    all_clean, all_toxic = (F.col(name) * float(weight) for name, weight in zip(("clean", "toxic"), weights))
+    precise = counts.where((F.col("term") == "") | (all_toxic >= MIN_PRECISION * (all_toxic + all_clean)))
     rows = precise.orderBy(F.desc("toxic"), F.length("term"), "term").limit(10 * MAX_TERMS).collect()
     if not rows or rows[0].term or not rows[0].toxic or not rows[0].clean:
         return []
@@ -237,14 +242,15 @@ def ordinary_words(sample: DataFrame, automaton: TermAutomaton) -> set[str]:
     return {row.word for row in clean.distinct().collect()}
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method; the last one is the constant."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 0.01) -> np.ndarray:
+    """Coefficients of a logistic regression over weighted rows by Newton's method; the last one is the constant."""
+    weight = weight / weight.sum()
     x = np.column_stack((x, np.ones(len(x))))
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) / len(y) + penalty * w
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(y) + penalty * np.eye(len(w)), slope)
+        slope = x.T @ (weight * (p - y)) + penalty * w
+        w -= np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w)), slope)
     return w
 
 
@@ -254,8 +260,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     Null and empty texts have no hits.  Without labels of both classes the
     insults alone decide, with fixed weights.
     """
-    sample = training_sample(docs, labels, "toxic", TRAINING_TEXTS)
-    automaton = TermAutomaton([*learn_terms(sample), *(w + END for w in INSULTS)])
+    sample, classes = training_sample(docs, labels, "toxic", TRAINING_TEXTS)
+    automaton = TermAutomaton([*learn_terms(sample, classes), *(w + END for w in INSULTS)])
     automaton.ordinary = ordinary_words(sample, automaton)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,7 +273,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     rows = sorted(map(tuple, sample.mapInArrow(features, "label long, x array<double>").collect()))
     y = np.array([label for label, _ in rows], float)
     both = 0 < y.sum() < len(y)
-    weights = fit_logistic(np.array([x for _, x in rows]), y) if both else np.array([1.0, 2.0, 0.5, 1.0, 0.2, -2.0])
+    weights = fit_logistic(np.array([x for _, x in rows]), y, classes[y.astype(int)]) if both else np.array([1.0, 2.0, 0.5, 1.0, 0.2, -2.0])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

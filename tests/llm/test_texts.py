@@ -237,6 +237,14 @@ def test_classifiers_on_held_out_rows_and_without_labels(spark, module, label):
     assert spark.range(1).select(held_out(F.lit(7))).first()[0] in (True, False)
 
 
+@pytest.mark.parametrize("module, score, label", [(quality, quality.quality_scores, "quality"), (toxicity, toxicity.toxicity_scores, "toxic")])
+def test_scores_follow_the_share_of_each_class_and_not_the_sample(spark, monkeypatch, module, score, label):
+    monkeypatch.setattr(module, "TRAINING_TEXTS", 500)
+    docs = frame(spark, ["nothing here tells the classes apart"] * 4000)
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 > 0).cast("int").alias(label))
+    assert all(0.75 < row.score < 0.85 for row in score(docs, labels).limit(5).collect())
+
+
 @pytest.mark.parametrize("texts", [[], [None], [""]])
 def test_empty_tables_and_texts(spark, texts):
     docs = frame(spark, texts)
