@@ -18,9 +18,8 @@ from castgraph.llm.labels import held_out, training_sample
 from castgraph.llm.words import Words, mix, slices
 
 PASSAGE_WORDS = 64
-#: The model is fitted on up to this many labelled texts of either class, each with up to TRAINING_PASSAGES passages.
+#: The model is fitted on all passages of up to this many labelled texts of either class.
 TRAINING_TEXTS = 3000
-TRAINING_PASSAGES = 64
 THRESHOLD = 0.7
 
 #: Byte classes: other punctuation 0, lower case 1, upper case 2, digit 3, space 4, line break 5, symbol 6, beyond ASCII 7.
@@ -127,8 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Attenti
             for part in slices(batch):
                 x, first = passage_features(part.column("text"))
                 for i, value in enumerate(part.column("label").to_pylist()):
-                    rows = np.unique(np.linspace(first[i], first[i + 1] - 1, min(TRAINING_PASSAGES, first[i + 1] - first[i])).astype(int))
-                    yield pa.RecordBatch.from_pydict({"label": [value], "x": [x[rows].astype("<f4").tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"label": [value], "x": [x[first[i] : first[i + 1]].astype("<f4").tobytes()]})
 
     sample, weights = training_sample(docs, labels, label, TRAINING_TEXTS)
     rows = sample.mapInArrow(encode, "label long, x binary").collect()

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -245,6 +246,14 @@ def test_scores_follow_the_share_of_each_class_and_not_the_sample(spark, monkeyp
     assert all(0.75 < row.score < 0.85 for row in score(docs, labels).limit(5).collect())
 
 
+def test_quality_learns_from_every_passage(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality.AttentionModel, "fit", lambda self, x, first, *rest: seen.extend(np.diff(first)))
+    docs = frame(spark, ["word " * 64 * 100] * 40)
+    quality.train(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")))
+    assert seen and set(seen) == {100}
+
+
 @pytest.mark.parametrize("texts", [[], [None], [""]])
 def test_empty_tables_and_texts(spark, texts):
     docs = frame(spark, texts)
