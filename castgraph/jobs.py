@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import components, costars, estimates, influence, paths, profiles, separation, tabular
+from castgraph.operators import components, costars, estimates, growth, influence, paths, profiles, separation, tabular
 from castgraph.plans import graph as graph_build
-from castgraph.plans import load, suites
+from castgraph.plans import load, merge, suites
 from castgraph.plans.graph import with_properties
 from castgraph.plans.store import session_graph, session_tables
 from castgraph.session import scratch_path
@@ -276,6 +276,14 @@ def influence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.influence_scores(session_graph(spark, data_dir))
 
 
+def network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.network_growth(session_graph(spark, data_dir))
+
+
+def pair_linked_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.pair_linked_since(session_graph(spark, data_dir), _requests(spark, data_dir))
+
+
 # CSV deliveries -------------------------------------------------------------
 
 def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +324,13 @@ def load_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_and_build(_delivery(spark, data_dir), scratch_path(spark, "store"))
 
 
+def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the loaded tables and their graph, then add the delivery to them."""
+    store = scratch_path(spark, "merged")
+    merge.create_store(session_tables(spark, data_dir), store, session_graph(spark, data_dir))
+    return merge.merge_delivery(_delivery(spark, data_dir), store)
+
+
 # Streaming credits ----------------------------------------------------------
 
 def _streamed(spark: SparkSession, data_dir: str, run, name: str) -> DataFrame:

@@ -106,8 +106,8 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str = "row_no",
     )
 
 
-def acted_in_edges(tables: Tables, partitions: int | None = None) -> DataFrame:
-    """Numbered ACTED_IN edges: edge_no, gid, start_id, end_id, person_id, movie_id.
+def acted_in_edges(tables: Tables, partitions: int | None = None, first_no: int = 1) -> DataFrame:
+    """ACTED_IN edges numbered from ``first_no``: edge_no, gid, start_id, end_id, person_id, movie_id.
 
     Unless given, the numbering uses at least as many range partitions as the
     credits scan has splits (sized by ``spark.sql.files.maxPartitionBytes``
@@ -118,6 +118,7 @@ def acted_in_edges(tables: Tables, partitions: int | None = None) -> DataFrame:
         spark = tables.stars.sparkSession
         partitions = max(shuffle_partitions(spark), tables.stars.rdd.getNumPartitions())
     numbered = number_rows(credit_edges(tables), ["person_id", "movie_id"], "edge_no", partitions)
+    numbered = numbered.withColumn("edge_no", F.col("edge_no") + (first_no - 1))
     return numbered.select(
         "edge_no",
         graph_id("ACTED_IN", F.col("edge_no")).alias("gid"),

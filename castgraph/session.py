@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,3 +45,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    Like a checkpoint it cuts the lineage, but it also forgets what the
+    optimizer had concluded about the columns, which grows from round to round
+    in loops that rename and join the same table.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
