@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import components, costars, estimates, growth, influence, paths, profiles, separation, tabular
+from castgraph.operators import communities, components, costars, estimates, growth, influence, paths, profiles, separation, tabular
 from castgraph.plans import graph as graph_build
 from castgraph.plans import load, merge, suites
 from castgraph.plans.graph import with_properties
@@ -280,6 +280,10 @@ def network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.network_growth(session_graph(spark, data_dir))
 
 
+def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return communities.collaboration_communities(session_graph(spark, data_dir))
+
+
 def pair_linked_since(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.pair_linked_since(session_graph(spark, data_dir), _requests(spark, data_dir))
 
