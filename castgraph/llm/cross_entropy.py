@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castgraph.llm import shards
@@ -96,9 +96,10 @@ def count_words(texts: DataFrame) -> WordCounts:
 def entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """doc_id, n_tokens and ``score`` of every row of ``docs``; ``target`` needs a column ``text``.
 
-    All of ``docs`` train the background model and all of ``target`` the other.
+    All of ``docs`` train the background model and all of ``target`` the other,
+    but a text is scored without its own word pairs in the background.
     A null or empty text has 0 tokens and a null score.  Rows without doc_id
-    are left out; a doc_id should name one text.
+    are left out; a doc_id should name one text, and repeated rows score alike.
     """
     n_shards = shards.shard_count(docs.sparkSession)
     n_results = n_shards // 2  # the sums of texts take far less room than their pairs
@@ -150,11 +151,15 @@ def entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
         names, at = np.unique(pairs, return_inverse=True)
         seen = [np.bincount(at[flags], minlength=len(names)) for flags in (own, ~own)]
         ids, at, word, follows = ids[own], at[own], word[own].astype(np.int64), follows[own]
+        # A text must not vouch for itself, so its own pairs don't count in the background.
+        _, owner = np.unique(ids, return_inverse=True)
+        _, alike, times = np.unique(owner * len(names) + at, return_inverse=True, return_counts=True)
+        others = seen[0][at] - times[alike]
         single = SMOOTHING * model.value.share(counts)
         # A token's loss has a part for its pair, and one for its context that the context's own shard adds.
         context = np.subtract(*np.log(counts + SMOOTHING)[::-1])
-        loss = np.log((seen[0][at] + single[0][word]) / (seen[1][at] + single[1][word])) + context[word] * follows
-        ids, owner = np.unique(ids, return_inverse=True)
+        loss = np.log((others + single[0][word]) / (seen[1][at] + single[1][word])) + context[word] * follows
+        ids = np.unique(ids)
         sums = np.bincount(owner, weights=loss, minlength=len(ids))
         values = np.stack((sums.astype("<f4").view("<u4"), np.bincount(owner, minlength=len(ids)).astype("<u4")), 1)
         return pa.Table.from_batches([shards.pack(ids % n_results, np.arange(len(ids)), ids, values.view(np.uint64).ravel())])
@@ -164,13 +169,17 @@ def entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
         ids, owner = np.unique(ids, return_inverse=True)
         difference, n = values.view("<u4").reshape(-1, 2).T
         n_tokens = np.bincount(owner, weights=n).astype(np.int64)
-        score = (np.bincount(owner, weights=np.ascontiguousarray(difference).view("<f4")) + first_context) / n_tokens
-        return pa.table({"doc_id": ids, "n_tokens": n_tokens, "score": score})
+        difference = np.bincount(owner, weights=np.ascontiguousarray(difference).view("<f4"))
+        return pa.table({"doc_id": ids, "n_tokens": n_tokens, "difference": difference})
 
     sent = texts.select("doc_id", "text").mapInArrow(scatter, shards.SCHEMA)
     sums = sent.groupBy("shard").applyInArrow(compare, shards.SCHEMA)
-    scores = sums.groupBy("shard").applyInArrow(total, "doc_id long, n_tokens long, score double")
-    return docs.select("doc_id").join(scores, "doc_id", "left").select("doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), "score")
+    scores = sums.groupBy("shard").applyInArrow(total, "doc_id long, n_tokens long, difference double")
+    # Repeated rows were summed up together.
+    rows = docs.select("doc_id", F.count("*").over(Window.partitionBy("doc_id")).alias("copies")).join(scores, "doc_id", "left")
+    n_tokens = F.coalesce((F.col("n_tokens") / F.col("copies")).cast("long"), F.lit(0))
+    score = (F.col("difference") / F.col("copies") + float(first_context)) / n_tokens
+    return rows.select("doc_id", n_tokens.alias("n_tokens"), F.when(n_tokens > 0, score).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from castgraph.llm.words import Words, covered, mix, slices
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_WORDS_PERCENT = 20
-#: A repeat counts towards coverage from this many words on, or from MIN_NEARBY_REPEAT within one stretch of so many words.
+#: A repeat counts towards coverage from this many words on, or from MIN_NEARBY_REPEAT if it recurs within so many words.
 MIN_REPEAT = 5
 MIN_NEARBY_REPEAT = 2
 STRETCH = 1000
@@ -37,8 +37,8 @@ _SCHEMA = (
 )
 
 
-def suffix_repeats(words: np.ndarray, text_of: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each word, the length of the longest run starting there that occurs again in its text.
+def suffix_array(words: np.ndarray, text_of: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes of all texts, and how many words each shares with the one before it.
 
     Sorts the suffixes of all texts at once by prefix doubling: suffixes still
     tied after ``h`` words are ordered by the rank of the suffix ``h`` words on.
@@ -46,7 +46,7 @@ def suffix_repeats(words: np.ndarray, text_of: np.ndarray, first: np.ndarray) ->
     """
     n = len(words)
     if n == 0:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     end = first[1:][text_of]
     word_rank = np.unique(words, return_inverse=True)[1].astype(np.int64)
     key = text_of.astype(np.int64) * (int(word_rank.max()) + 1) + word_rank
@@ -71,7 +71,7 @@ def suffix_repeats(words: np.ndarray, text_of: np.ndarray, first: np.ndarray) ->
         new = np.concatenate(([True], (np.diff(head) != 0) | (np.diff(after) != 0)))
         h *= 2
     a, b = order[:-1], order[1:]
-    shared = np.zeros(n - 1, np.int64)
+    shared = np.zeros(n, np.int64)
     same = np.flatnonzero(levels[0][a] == levels[0][b])
     a, b, part = a[same], b[same], np.zeros(len(same), np.int64)
     for k in range(len(levels) - 1, -1, -1):
@@ -79,18 +79,31 @@ def suffix_repeats(words: np.ndarray, text_of: np.ndarray, first: np.ndarray) ->
         inside = (x < end[a]) & (y < end[b])
         x, y = np.minimum(x, n - 1), np.minimum(y, n - 1)
         part += np.where(inside & (levels[k][x] == levels[k][y]), 1 << k, 0)
-    shared[same] = part
-    longest = np.zeros(n, np.int64)
-    longest[order[:-1]] = shared
-    longest[order[1:]] = np.maximum(longest[order[1:]], shared)
+    shared[same + 1] = part
+    return order, shared
+
+
+def longest_repeats(order: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """For each word, the length of the longest run starting there that occurs again in its text."""
+    longest = np.zeros(len(order), np.int64)
+    longest[order] = np.maximum(shared, np.append(shared[1:], 0)[: len(order)])
     return longest
 
 
-def counted_repeats(words: Words, hashes: np.ndarray, longest: np.ndarray) -> np.ndarray:
+def counted_repeats(order: np.ndarray, shared: np.ndarray, longest: np.ndarray) -> np.ndarray:
     """For each word, the length of the repeat starting there that counts towards coverage, or 0."""
-    heads = (np.arange(len(hashes)) - words.first[:-1][words.text_of]) % STRETCH == 0
-    nearby = suffix_repeats(hashes, np.cumsum(heads) - 1, np.append(np.flatnonzero(heads), len(hashes)))
-    return np.where(longest >= MIN_REPEAT, longest, np.where(nearby >= MIN_NEARBY_REPEAT, nearby, 0))
+    counted = np.where(longest >= MIN_REPEAT, longest, 0)
+    for length in range(MIN_NEARBY_REPEAT, MIN_REPEAT):
+        # Suffixes that share so many words form an interval; its members' neighbours in the text are their nearest repeats.
+        interval = np.cumsum(shared < length)
+        again = longest[order] >= length
+        at, interval = order[again], interval[again]
+        turn = np.lexsort((at, interval))
+        at, interval = at[turn], interval[turn]
+        near = np.flatnonzero((np.diff(interval) == 0) & (np.diff(at) <= STRETCH))
+        both = np.concatenate((at[near], at[near + 1]))
+        counted[both] = np.maximum(counted[both], length)
+    return counted
 
 
 def _repeated_lines(words: Words) -> np.ndarray:
@@ -121,11 +134,12 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             word_chars = per_text((in_word & ((words.data & 0xC0) != 0x80)).astype(np.int64))
             n_symbols = per_text(_SYMBOLS[words.data])
             hashes = words.hashes()
-            longest = suffix_repeats(hashes, words.text_of, words.first)
+            order, shared = suffix_array(hashes, words.text_of, words.first)
+            longest = longest_repeats(order, shared)
             total = len(longest)
             again = np.flatnonzero(longest >= WINDOW)
             repeat_words = np.bincount(words.text_of[covered(total, again, again + WINDOW)], minlength=n)
-            counted = counted_repeats(words, hashes, longest)
+            counted = counted_repeats(order, shared, longest)
             spans = np.flatnonzero(counted)
             covers = np.bincount(words.text_of[covered(total, spans, spans + counted[spans])], minlength=n)
             top = np.zeros(n, np.int64)

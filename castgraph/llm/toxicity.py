@@ -27,7 +27,6 @@ TRAINING_TEXTS = 3000
 #: Of the texts with a learned term, at least this part is toxic, and by chance that would be so in one of e**16 terms.
 MIN_PRECISION = 0.9
 MIN_EVIDENCE = 16.0
-MAX_TERMS = 2000
 THRESHOLD = 0.3
 
 #: Plain English insults, known without any labels.
@@ -195,18 +194,20 @@ def learn_terms(sample: DataFrame, weights: np.ndarray) -> list[str]:
 
     texts = sample.dropDuplicates(["text"])
     counts = texts.mapInArrow(stems, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    all_clean, all_toxic = (F.col(name) * float(weight) for name, weight in zip(("clean", "toxic"), weights))
-    precise = counts.where((F.col("term") == "") | (all_toxic >= MIN_PRECISION * (all_toxic + all_clean)))
-    rows = precise.orderBy(F.desc("toxic"), F.length("term"), "term").limit(10 * MAX_TERMS).collect()
-    if not rows or rows[0].term or not rows[0].toxic or not rows[0].clean:
+    counts = counts.persist()
+    every = counts.where("term = ''").first()
+    if not every or not every.toxic or not every.clean:
+        counts.unpersist()
         return []
-    usual = rows[0].toxic / (rows[0].toxic + rows[0].clean)
-
-    def evidence(toxic: int, clean: int) -> float:
-        share = toxic / (toxic + clean)
-        return toxic * np.log(share / usual) + (clean * np.log((1 - share) / (1 - usual)) if clean else 0.0)
-
-    toxic = {row.term: row.toxic for row in rows[1:] if evidence(row.toxic, row.clean) >= MIN_EVIDENCE}
+    usual = every.toxic / (every.toxic + every.clean)
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    against = F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    evidence = F.when(F.col("toxic") > 0, F.col("toxic") * F.log(share / usual) + against)
+    all_clean, all_toxic = (F.col(name) * float(weight) for name, weight in zip(("clean", "toxic"), weights))
+    precise = (F.col("term") != "") & (all_toxic >= MIN_PRECISION * (all_toxic + all_clean))
+    # Only terms of the sampled texts with enough evidence reach the driver.
+    toxic = {row.term: row.toxic for row in counts.where(precise & (evidence >= MIN_EVIDENCE)).collect()}
+    counts.unpersist()
     replaced = {t[:n] for t in toxic for n in range(4, len(t)) if toxic.get(t[:n], 0) * 0.75 <= toxic[t]}
     chosen: set[str] = set()
     for term in sorted(toxic.keys() - replaced, key=lambda t: (len(t), t)):
@@ -221,7 +222,7 @@ def learn_terms(sample: DataFrame, weights: np.ndarray) -> list[str]:
 
     left = [set(row.terms) for row in texts.where("label = 1").mapInArrow(present, "terms array<string>").collect()]
     terms: list[str] = []
-    while len(terms) < MAX_TERMS:
+    while True:
         term, n = min(Counter(t for ts in left for t in ts).items(), key=lambda x: (-x[1], x[0]), default=("", 0))
         if n == 0 or -n * np.log(usual) < MIN_EVIDENCE:
             break

@@ -20,9 +20,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " ", "a", "\n", "a\na\na", "é" * 50, "Ab cD", "x " * 3000, "<|endoftext|> it's 12½  \n\n ok"]
 
 
-def frame(spark, texts, clash=True):
-    """Rows with ids from 0 on, a repeated row, and columns whose names operators use inside."""
+def frame(spark, texts, repeated=0):
+    """Rows with ids from 0 on, the last ones ``repeated``, and columns whose names operators use inside."""
     rows = [(i, t, 1, "x") for i, t in enumerate(texts)]
+    rows += rows[len(rows) - repeated :]
     return spark.createDataFrame(rows, "doc_id long, text string, class int, block string")
 
 
@@ -69,6 +70,14 @@ def test_short_repeats_count_only_nearby(spark):
     assert [found[i].covered_fraction for i in range(4)] == [1.0, 1.0, 0.0, 0.0]
 
 
+def test_near_repeats_count_wherever_they_stand(spark):
+    words = [f"w{i}" for i in range(5000)]
+    for at in (998, 3000, 3999):
+        words[at : at + 2] = words[at + 3 : at + 5] = ["one", "of"]
+    found = repetition.repetition_rules(frame(spark, [" ".join(words)])).first()
+    assert found.covered_fraction == 12 / 5000
+
+
 def test_bpe_matches_the_tokenizers_library_and_round_trips(spark):
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
     rng = random.Random(5)
@@ -187,21 +196,42 @@ def test_entropy_difference_matches_brute_force(spark, monkeypatch, frequent):
     pairs = [Counter(p for ws in texts for p in zip([None, *ws], ws)) for texts in split]
     every = words[0] + words[1]
 
-    def loss(k, before, word):
+    def loss(k, before, word, own):
         room = len(words[k]) + 1
         single = (words[k][word] + room * every[word] / every.total()) / (words[k].total() + room)
         context = len(split[k]) if before is None else words[k][before]
-        return -math.log((pairs[k][before, word] + 100 * single) / (context + 100))
+        return -math.log((pairs[k][before, word] - own[before, word] + 100 * single) / (context + 100))
 
     target = spark.createDataFrame([(t,) for t in corpora[1]], "text string")
     for row in cross_entropy.entropy_difference(frame(spark, corpora[0]), target).collect():
         ws = WORD.findall(corpora[0][row.doc_id].translate(lower))
         assert row.n_tokens == len(ws)
         if ws:
-            expected = sum(loss(1, b, w) - loss(0, b, w) for b, w in zip([None, *ws], ws)) / len(ws)
+            own = Counter(zip([None, *ws], ws))
+            expected = sum(loss(1, b, w, Counter()) - loss(0, b, w, own) for b, w in zip([None, *ws], ws)) / len(ws)
             assert math.isclose(row.score, expected, abs_tol=1e-4)
 
 
+def test_repeated_rows_score_alike_and_keep_their_length(spark):
+    texts = ["a b c a b", "a b d", "", "e f g e"]
+    target = spark.createDataFrame([("a b c",)], "text string")
+    found = cross_entropy.entropy_difference(frame(spark, texts, repeated=2), target).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in found) == [(0, 5), (1, 3), (2, 0), (2, 0), (3, 4), (3, 4)]
+    assert len({r.score for r in found if r.doc_id == 3}) == 1
+
+
+def test_own_names_do_not_make_a_text_foreign(spark):
+    rng = random.Random(9)
+    plain, foreign = [f"p{i}" for i in range(40)], [f"f{i}" for i in range(40)]
+    draw = lambda words, n: [rng.choice(words) for _ in range(n)]
+    named = [" ".join(f"name{i}x{k % 3}" if k % 6 == 0 else w for k, w in enumerate(draw(plain, 120))) for i in range(20)]
+    mixed = [" ".join(rng.sample(draw(plain, 60) + draw(foreign, 60), 120)) for _ in range(20)]
+    rest = [" ".join(draw(foreign, 120)) for _ in range(60)]
+    target = spark.createDataFrame([(" ".join(draw(plain, 120)),) for _ in range(60)], "text string")
+    found = {r.doc_id: r.score for r in cross_entropy.entropy_difference(frame(spark, named + mixed + rest), target).collect()}
+    assert max(found[i] for i in range(20)) < min(found[i] for i in range(20, 40))
+
+
 def test_rare_words_tell_texts_apart(spark):
     many = [" ".join(f"w{i}" for i in range(k, k + 1000)) for k in range(0, 70_000, 1000)] * 4
     ours, theirs = (" ".join(f"{name}{i}" for i in range(50)) for name in ("ours", "theirs"))
