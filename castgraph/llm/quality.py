@@ -55,7 +55,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     distinct = np.bincount(of_word[at], minlength=total)
     _, at = np.unique(mix(hashes + mix(words.text_of.astype(np.uint64))), return_index=True)
     new = np.bincount(of_word[at], minlength=total)
-    same = np.append(False, (hashes[1:] == hashes[:-1]) & (of_word[1:] == of_word[:-1]))
+    same = np.append(False, (hashes[1:] == hashes[:-1]) & (of_word[1:] == of_word[:-1]))[: len(hashes)]
     many = np.maximum(count, 1)
     stats = [np.log1p(count), size / many / 8, distinct / many, new / many, np.bincount(of_word[same], minlength=total) / many]
     assert len(stats) == _STATS and n == len(first) - 1

@@ -30,8 +30,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those left without words go."""
-    cleaned = remove_repeats(docs, keep_layout=True).where("n_removed = 0 or n_removed < n_words")
+    """Documents without passages that an earlier one holds; those left without words go.
+
+    A null text comes back empty.  Rows with one doc_id hold one text, which is
+    cleaned once for all of them; rows without doc_id go.
+    """
+    cleaned = remove_repeats(docs, keep_layout=True).where("n_removed = 0 or n_removed < n_words").dropDuplicates(["doc_id"])
     joined = docs.drop("text", "n_chars").join(cleaned.select("doc_id", F.col("kept").alias("text")), "doc_id")
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
