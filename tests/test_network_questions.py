@@ -9,6 +9,7 @@ import pytest
 
 from castgraph.operators import estimates, separation, tabular
 from castgraph.plans.graph import build_graph
+from castgraph.sources.tables import MOVIES_SCHEMA, PEOPLE_SCHEMA, STARS_SCHEMA, Tables
 
 from .conftest import rows
 from .test_costars_exact import random_tables
@@ -89,3 +90,17 @@ def test_names_match_apart_from_case_space_and_unicode_form(spark):
     for name in ("José Straße", unicodedata.normalize("NFD", "JOSÉ  strasse ")):
         assert sorted(r[0] for r in rows(tabular.name_lookup_normalized(people, name))) == [0, 1]
     assert sorted(r[0] for r in rows(tabular.name_lookup_normalized(people, " "))) == [6, 7]
+
+
+def test_centre_of_a_long_chain_is_found_from_few_samples(spark, monkeypatch):
+    """People near the middle differ by less than a sample can tell, so many have to be measured."""
+    monkeypatch.setattr(estimates, "ROOTS", 4)
+    length = 15
+    credits = [(100 + i + d, i) for i in range(length - 1) for d in (0, 1)]
+    tables = Tables(
+        people=spark.createDataFrame([(100 + i, f"p{i}", None) for i in range(length)], PEOPLE_SCHEMA),
+        movies=spark.createDataFrame([(i, "x", None) for i in range(length)], MOVIES_SCHEMA),
+        stars=spark.createDataFrame(credits, STARS_SCHEMA),
+    )
+    found = estimates.best_connected_center(build_graph(tables), top=3).collect()
+    assert [r.person_id for r in sorted(found)] == [107, 106, 108]
