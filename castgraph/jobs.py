@@ -60,9 +60,9 @@ def orphan_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_build.orphan_credits(session_tables(spark, data_dir))
 
 
-def rebuild_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild a fresh graph store from the tables; (label, elements, next_id)."""
-    return graph_build.rebuild_graph(session_tables(spark, data_dir), scratch_path(spark, "rebuild"))
+def rebuild_graph(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Rebuild the graph in ``store``, or in a new one, from the tables; (label, elements, next_id)."""
+    return graph_build.rebuild_graph(session_tables(spark, data_dir), store or scratch_path(spark, "rebuild"))
 
 
 def table_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

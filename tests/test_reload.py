@@ -32,6 +32,15 @@ def test_graph_follows_reloaded_tables(spark, tmp_path):
     assert {r[0]: r[1] for r in rows(jobs.next_ids(spark, folder))} == {"Person": 10, "Movie": 12, "ACTED_IN": 6}
 
 
+def test_rebuilding_replaces_the_stored_graph(spark, tmp_path):
+    folder, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    found = lambda: {r[0]: r[1:] for r in rows(jobs.rebuild_graph(spark, folder, store))}
+    write_tables(spark, folder, PEOPLE, STARS)
+    assert found() == found() == {"Person": (3, 4), "Movie": (2, 12), "ACTED_IN": (4, 5)}
+    write_tables(spark, folder, PEOPLE[:2], STARS[:2])
+    assert found() == {"Person": (2, 3), "Movie": (2, 12), "ACTED_IN": (2, 3)}
+
+
 @pytest.mark.parametrize("layout", ["file", "folder", "empty"])
 def test_streaming_jobs_read_files_and_folders(spark, tmp_path, layout):
     folder, stars = str(tmp_path), [] if layout == "empty" else STARS
