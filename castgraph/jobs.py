@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import communities, components, cores, costars, estimates, growth, influence, paths, profiles, separation, tabular
+from castgraph.operators import communities, components, cores, costars, cuts, estimates, growth, influence, paths, profiles, separation, tabular
 from castgraph.plans import graph as graph_build
 from castgraph.plans import load, merge, suites
 from castgraph.plans.graph import with_properties
@@ -288,6 +288,10 @@ def core_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return cores.core_levels(session_graph(spark, data_dir))
 
 
+def cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cuts.cut_points(session_graph(spark, data_dir))
+
+
 def pair_linked_since(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.pair_linked_since(session_graph(spark, data_dir), _requests(spark, data_dir))
 
