@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castgraph.operators import communities, components, cores, costars, cuts, estimates, growth, influence, paths, profiles, separation, tabular
+from castgraph.operators import communities, components, cores, costars, cuts, estimates, growth, influence, landmarks, paths, profiles, separation, tabular
 from castgraph.plans import graph as graph_build
 from castgraph.plans import load, merge, suites
 from castgraph.plans.graph import with_properties
@@ -292,6 +292,12 @@ def cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return cuts.cut_points(session_graph(spark, data_dir))
 
 
+def separation_index(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Store the index in ``store``, or in a new folder, with the answers to all requested pairs and its sizes."""
+    requests = _requests(spark, data_dir)
+    return landmarks.store_index(session_graph(spark, data_dir), requests, store or scratch_path(spark, "separation-index"))
+
+
 def pair_linked_since(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.pair_linked_since(session_graph(spark, data_dir), _requests(spark, data_dir))
 
