@@ -106,3 +106,15 @@ def test_hard_negatives_match_brute_force(spark, percent):
     found = hard_negatives(known, known.where("vec_id % 15 = 0"), 4, 4, percent)
     want = mined(rows, [i for i, _, _ in rows if i % 15 == 0], 4, percent)
     assert want and sorted(map(tuple, found.collect())) == want
+
+
+@pytest.mark.parametrize("size", [2.0**18, 2.0**21])
+def test_hard_negatives_of_large_vectors_have_exact_scores(spark, size):
+    rng = np.random.default_rng(5)
+    vectors = (size * rng.uniform(0.5, 1, size=(200, 8))).astype(np.float32)
+    vectors[100:] = vectors[0] + rng.integers(0, 2, size=(100, 8)) / 8
+    rows = [(i, v.tolist(), i % 3) for i, v in enumerate(vectors)] + [(200, [-1e30] * 8, 0)]
+    known = table(spark, rows)
+    found = hard_negatives(known, known.where("vec_id % 20 = 0 and vec_id < 200"), 4, 4)
+    want = mined([(i, v, label) for i, v, label in rows if i < 200], range(0, 200, 20), 4, 80)
+    assert want and sorted(map(tuple, found.collect())) == want
