@@ -142,3 +142,16 @@ def test_estimates_within_tolerance(case):
     for p in films:
         assert abs(est[p] - len(n1[p])) <= 0.05 * max(1, len(n1[p]))
         assert abs(reach[p] - len(n2[p])) <= 0.05 * max(1, len(n2[p]))
+
+
+def test_people_in_one_movie_are_not_paired(spark):
+    people = [(i, f"p{i}", None) for i in range(30)]
+    movies = [(m, f"m{m}", 2000) for m in range(4)]
+    stars = [(i, i % 2) for i in range(30)] + [(i, 2) for i in (4, 5, 6)]
+    tables = Tables(*(spark.createDataFrame(*x) for x in ((people, PEOPLE_SCHEMA), (movies, MOVIES_SCHEMA), (stars, STARS_SCHEMA))))
+    graph = build_graph(tables, partitions=2)
+    ix = costars.CostarIndex(graph)
+    pairs = costars._pairs_in(ix.light_casts(ix.mem, 2)).where("x.person_id < y.person_id")
+    assert pairs.count() == 1 + 3  # 4 and 6 in movie 0, and all three in movie 2
+    assert [tuple(r) for r in costars.repeat_collaborators(graph).collect()] == [(4, 6, 2)]
+    assert costars.top_collaborators(graph, 1).where("person_id = 6").first()[2:] == (4, 2)
