@@ -155,3 +155,14 @@ def test_people_in_one_movie_are_not_paired(spark):
     assert pairs.count() == 1 + 3  # 4 and 6 in movie 0, and all three in movie 2
     assert [tuple(r) for r in costars.repeat_collaborators(graph).collect()] == [(4, 6, 2)]
     assert costars.top_collaborators(graph, 1).where("person_id = 6").first()[2:] == (4, 2)
+
+
+@pytest.mark.parametrize("heavy_cast", [10, 500])
+def test_ties_in_a_long_cast_go_to_smaller_ids(spark, heavy_cast):
+    people = [(i, f"p{i}", None) for i in range(40)]
+    stars = [(i, 0) for i in range(40)] + [(39, 1), (20, 1)]
+    tables = Tables(*(spark.createDataFrame(*x) for x in ((people, PEOPLE_SCHEMA), ([(0, "a", 1990), (1, "b", None)], MOVIES_SCHEMA), (stars, STARS_SCHEMA))))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in costars.top_collaborators(build_graph(tables, partitions=2), 2, heavy_cast).collect()}
+    assert len(got) == 80
+    assert [got[39, 1], got[39, 2]] == [(20, 2), (0, 1)]
+    assert [got[0, 1], got[0, 2], got[1, 1], got[1, 2]] == [(1, 1), (2, 1), (0, 1), (2, 1)]
