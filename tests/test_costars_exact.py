@@ -166,3 +166,13 @@ def test_ties_in_a_long_cast_go_to_smaller_ids(spark, heavy_cast):
     assert len(got) == 80
     assert [got[39, 1], got[39, 2]] == [(20, 2), (0, 1)]
     assert [got[0, 1], got[0, 2], got[1, 1], got[1, 2]] == [(1, 1), (2, 1), (0, 1), (2, 1)]
+
+
+@pytest.mark.parametrize("heavy_cast", [2, 500])
+def test_year_spans_join_long_and_short_casts(spark, heavy_cast):
+    people = [(i, f"p{i}", None) for i in range(6)]
+    movies = [(0, "a", 1990), (1, "b", None), (2, "c", 2001), (3, "d", None)]
+    stars = [(i, 0) for i in range(6)] + [(0, 1), (1, 1), (2, 2), (3, 2), (4, 2), (0, 3), (1, 3)]
+    tables = Tables(*(spark.createDataFrame(*x) for x in ((people, PEOPLE_SCHEMA), (movies, MOVIES_SCHEMA), (stars, STARS_SCHEMA))))
+    got = sorted(map(tuple, costars.costar_year_span(build_graph(tables, partitions=2), heavy_cast).collect()))
+    assert got == [(0, 1, 1990, 1990), (2, 3, 1990, 2001), (2, 4, 1990, 2001), (3, 4, 1990, 2001)]
