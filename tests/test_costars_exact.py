@@ -8,7 +8,7 @@ the light-only path, the heavy-only path and their mix are all exercised.
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -176,3 +176,20 @@ def test_year_spans_join_long_and_short_casts(spark, heavy_cast):
     tables = Tables(*(spark.createDataFrame(*x) for x in ((people, PEOPLE_SCHEMA), (movies, MOVIES_SCHEMA), (stars, STARS_SCHEMA))))
     got = sorted(map(tuple, costars.costar_year_span(build_graph(tables, partitions=2), heavy_cast).collect()))
     assert got == [(0, 1, 1990, 1990), (2, 3, 1990, 2001), (2, 4, 1990, 2001), (3, 4, 1990, 2001)]
+
+
+@pytest.mark.parametrize("heavy_cast", [0, 5, 15])
+def test_bridges_through_long_casts_are_counted_once(spark, heavy_cast):
+    tables, people, movies, stars = random_tables(spark, 8)
+    films, *_ = brute(people, movies, stars)
+    copies = Counter(stars)
+    pairs = [(a, b) for a in range(1, 61) for b in range(1, 61)]
+    requests = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "request_id long, source_id long, target_id long")
+    got = dict(map(tuple, separation.pair_bridge_counts(build_graph(tables, partitions=2), requests, heavy_cast).collect()))
+
+    def links(b, s, t):
+        near, far = films[b] & films.get(s, set()), films[b] & films.get(t, set())
+        return any(m1 != m2 or copies[b, m1] > 1 for m1 in near for m2 in far)
+
+    for i, (s, t) in enumerate(pairs):
+        assert got[i] == (0 if s == t else sum(links(b, s, t) for b in films if b not in (s, t))), (s, t)
