@@ -15,14 +15,14 @@ or movie's id reaches the edge scan as a pushed-down Parquet filter.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from castgraph.functions.graph_values import graph_id, next_id, properties_json
-from castgraph.session import checkpoint_dir, shuffle_partitions
+from castgraph.session import shuffle_partitions, stored
 from castgraph.sources.tables import Tables
 
 LABELS = ("Person", "Movie", "ACTED_IN")
@@ -80,30 +80,23 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str = "row_no",
     A single unpartitioned window would send every row to one task.  Instead
     the rows are range-partitioned on the full sort key (sampled boundaries,
     so one hot key value is still spread across partitions when the later
-    columns differ), sorted within partitions and checkpointed, which fixes
-    each partition's contents.  One small aggregate counts rows per partition;
+    columns differ), sorted within partitions and stored with their partition
+    and their place in it.  One small aggregate counts rows per partition;
     the running sum of those counts is the offset of each partition, and a
-    row's number is its partition offset plus its position in the partition.
+    row's number is its partition's offset plus its place.  The offsets are a
+    constant of the returned plan, so reading the rows needs no join.
     Rows that tie on every key are alike and may take either number.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
-    sizes = ranged.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, total = [], 0
-    for row in sorted(sizes, key=lambda r: r["pid"]):
-        offsets.append((row["pid"], total))
-        total += row["n"]
-    offset_schema = T.StructType([T.StructField("pid", T.IntegerType()), T.StructField("offset", T.LongType())])
-    offset_df = spark.createDataFrame(offsets, offset_schema)
-    positioned = ranged.withColumn("pid", F.spark_partition_id()).withColumn(
-        "__pos", F.monotonically_increasing_id() - F.shiftleft(F.col("pid").cast("long"), 33)
-    )
-    # The offset table has one row per partition, so broadcasting it is bounded.
-    return positioned.join(F.broadcast(offset_df), "pid").select(
-        *df.columns, (F.col("offset") + F.col("__pos") + F.lit(1)).cast("long").alias(name)
+    n = partitions or shuffle_partitions(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    part, position = F.spark_partition_id(), F.monotonically_increasing_id()
+    placed = stored(
+        ranged.select("*", part.alias("__part"), (position - F.shiftleft(part.cast("long"), 33)).alias("__place")), name
     )
+    sizes = {row["__part"]: row["count"] for row in placed.groupBy("__part").count().collect()}
+    offsets = [0, *itertools.accumulate(sizes.get(i, 0) for i in range(max(sizes, default=0)))]
+    offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<long>")[F.col("__part")]
+    return placed.select(*df.columns, (offset + F.col("__place") + F.lit(1)).cast("long").alias(name))
 
 
 def acted_in_edges(tables: Tables, partitions: int | None = None, first_no: int = 1) -> DataFrame:

@@ -193,3 +193,12 @@ def test_bridges_through_long_casts_are_counted_once(spark, heavy_cast):
 
     for i, (s, t) in enumerate(pairs):
         assert got[i] == (0 if s == t else sum(links(b, s, t) for b in films if b not in (s, t))), (s, t)
+
+
+def test_edges_are_numbered_in_order_and_read_without_a_join(spark):
+    tables, people, movies, stars = random_tables(spark, 9)
+    graph = build_graph(tables, partitions=5)
+    known = sorted((p, m) for p, m in stars if p <= 60 and m <= 40)
+    rows = graph.acted_in.select("edge_no", "person_id", "movie_id").collect()
+    assert sorted(map(tuple, rows)) == [(i, p, m) for i, (p, m) in enumerate(known, 1)]
+    assert "Join" not in graph.edges._jdf.queryExecution().toString()
