@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from castgraph import jobs
-from castgraph.operators.influence import influence_scores
+from castgraph.operators.influence import _laid_out, influence_scores
 from castgraph.operators.separation import PAIR_DEGREE_CHECKS_SQL, pair_degree_checks
 from castgraph.plans.graph import build_graph
 from castgraph.sources.tables import Tables
@@ -56,3 +56,13 @@ def test_pair_checks_do_not_depend_on_what_counts_as_a_large_cast(spark, heavy_c
 def test_scores_of_the_tables_sum_to_one(spark):
     found = jobs.influence_scores(spark, data_dir("sf0.001"))
     assert found.groupBy().sum("score").first()[0] == pytest.approx(1, rel=1e-3)
+
+
+def test_credits_laid_out_by_a_key_are_joined_without_a_shuffle(spark):
+    credits = spark.range(1000).selectExpr("id % 90 AS person_id", "id AS movie_id")
+    laid_out = _laid_out(credits, "person_id")
+    values = spark.range(90).withColumnRenamed("id", "person_id").groupBy("person_id").count()
+    joined = laid_out.hint("merge").join(values, "person_id")
+    assert joined.count() == 1000
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(person_id") == 1, plan
