@@ -202,3 +202,13 @@ def test_edges_are_numbered_in_order_and_read_without_a_join(spark):
     rows = graph.acted_in.select("edge_no", "person_id", "movie_id").collect()
     assert sorted(map(tuple, rows)) == [(i, p, m) for i, (p, m) in enumerate(known, 1)]
     assert "Join" not in graph.edges._jdf.queryExecution().toString()
+
+
+def test_estimates_unite_long_casts_before_they_reach_people(spark):
+    tables, *parts = random_tables(spark, 10)
+    _, n1, *_ = brute(*parts)
+    estimates_of = estimates.approx_costar_counts(build_graph(tables, partitions=2), heavy_cast=8)
+    assert {p: round(n) for p, n in estimates_of.collect()} == {p: len(costars) for p, costars in n1.items()}
+    plan = estimates_of._jdf.queryExecution().optimizedPlan().toString()
+    assert "BroadcastHint" in plan or "strategy=broadcast" in plan
+    assert plan.index("hll_union(") < plan.index("hll_union_agg("), "long casts' sketches are joined after the last grouping"
