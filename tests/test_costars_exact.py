@@ -212,3 +212,13 @@ def test_estimates_unite_long_casts_before_they_reach_people(spark):
     plan = estimates_of._jdf.queryExecution().optimizedPlan().toString()
     assert "BroadcastHint" in plan or "strategy=broadcast" in plan
     assert plan.index("hll_union(") < plan.index("hll_union_agg("), "long casts' sketches are joined after the last grouping"
+
+
+@pytest.mark.parametrize("heavy_cast", [3, 8, 500])
+def test_reach_estimates_send_names_of_long_casts(spark, heavy_cast):
+    tables, *parts = random_tables(spark, 11)
+    _, _, n2, *_ = brute(*parts)
+    estimates_of = estimates.approx_two_degree_reach(build_graph(tables, partitions=2), heavy_cast=heavy_cast)
+    assert {p: round(n) for p, n in estimates_of.collect()} == {p: len(people) for p, people in n2.items()}
+    plan = estimates_of._jdf.queryExecution().optimizedPlan().toString()
+    assert "hll_union(" in plan and plan.index("hll_union(") < plan.index("hll_union_agg("), "long casts' sketches are joined after the last grouping"
