@@ -73,3 +73,21 @@ def test_pair_separation_matches_bfs(spark, seed, bound, heavy_cast):
     for i, (a, b) in enumerate(pairs):
         d = distances(stars, a).get(b)
         assert got[i] == (d if d is not None and d <= bound else None), (a, b)
+
+
+def test_pairs_close_once_only_longer_chains_are_left(spark, monkeypatch):
+    tables, _ = sparse_case(spark, 3)
+    stars = [(p, 1) for p in range(1, 6)] + [(1, 2), (6, 2), (6, 3), (2, 3)]  # 1 and 2 share a long cast, and both know 6
+    graph = build_graph(Tables(people=tables.people, movies=tables.movies, stars=spark.createDataFrame(stars, STARS_SCHEMA)), partitions=2)
+    grown, cut = [], separation._cut
+
+    def counted(df):
+        kept = cut(df)
+        if "depth" in kept.columns:
+            grown.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(separation, "_cut", counted)
+    requests = spark.createDataFrame([(1, 1, 2)], "request_id long, source_id long, target_id long")
+    assert [tuple(r) for r in separation.pair_separation(graph, requests, 6, heavy_cast=4).collect()] == [(1, 1, 2, 1)]
+    assert sum(grown) == 0, "no search is needed for a pair at degree 1"
