@@ -104,3 +104,32 @@ def test_centre_of_a_long_chain_is_found_from_few_samples(spark, monkeypatch):
     )
     found = estimates.best_connected_center(build_graph(tables), top=3).collect()
     assert [r.person_id for r in sorted(found)] == [107, 106, 108]
+
+
+def around_a_large_cast(spark, members, partners):
+    """Members 1, 2, ... of one cast, each in another movie with as many others as ``partners`` says."""
+    credits = [(i, 0) for i in range(1, members + 1)]
+    credits += [(i + 1000 * n, i) for i in range(1, members + 1) for n in range(partners(i) + 1)]
+    people = sorted({p for p, _ in credits})
+    tables = Tables(
+        people=spark.createDataFrame([(p, "p", None) for p in people], PEOPLE_SCHEMA),
+        movies=spark.createDataFrame([(i, "m", None) for i in range(members + 1)], MOVIES_SCHEMA),
+        stars=spark.createDataFrame(credits, STARS_SCHEMA),
+    )
+    return build_graph(tables), distances(credits, set(people), set(range(members + 1)))[0]
+
+
+@pytest.fixture
+def searched(monkeypatch):
+    """Everyone from whom the network is searched."""
+    people, spread = [], estimates.spread_from
+    monkeypatch.setattr(estimates, "spread_from", lambda mem, roots: people.extend(roots) or spread(mem, roots))
+    return people
+
+
+def test_few_searches_tell_the_average_around_a_large_cast(spark, monkeypatch, searched):
+    monkeypatch.setattr(estimates, "ROOTS", 256)
+    graph, found = around_a_large_cast(spark, 200, lambda i: 1)
+    exact = sum(sum(seen.values()) for seen in found.values()) / sum(len(seen) - 1 for seen in found.values())
+    assert estimates.approx_average_separation(graph).first().mean_degree == pytest.approx(exact, rel=0.02)
+    assert len(searched) <= 64
