@@ -133,3 +133,12 @@ def test_few_searches_tell_the_average_around_a_large_cast(spark, monkeypatch, s
     exact = sum(sum(seen.values()) for seen in found.values()) / sum(len(seen) - 1 for seen in found.values())
     assert estimates.approx_average_separation(graph).first().mean_degree == pytest.approx(exact, rel=0.02)
     assert len(searched) <= 64
+
+
+def test_centre_is_found_without_measuring_a_whole_large_cast(spark, monkeypatch, searched):
+    monkeypatch.setattr(estimates, "ROOTS", 32)
+    graph, found = around_a_large_cast(spark, 60, lambda i: 4 if i == 7 else 1)
+    centre = estimates.best_connected_center(graph, top=1).first()
+    assert centre.person_id == 7
+    assert centre.average_separation == pytest.approx(sum(found[7].values()) / (len(found) - 1))
+    assert len(searched) <= 64
